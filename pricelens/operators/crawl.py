@@ -76,8 +76,8 @@ def pages_until_stop(results: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("page_number") < F.col("first_page") + F.col("max_pages"))
     first_stop = F.min(F.when(F.col("stop"), _order())).over(Window.partitionBy(*ATTEMPT))
     marked = limited.withColumn("_first_stop", first_stop)
-    return marked.filter(F.col("_first_stop").isNull() | (_order() < F.col("_first_stop"))) \
-        .drop("_first_stop")
+    kept = marked.filter(F.col("_first_stop").isNull() | (_order() < F.col("_first_stop")))
+    return kept.select(*results.columns)
 
 
 def product_links(results: DataFrame, targets: DataFrame) -> DataFrame:

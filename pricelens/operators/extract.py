@@ -59,7 +59,7 @@ def ebay_listings(parsed: DataFrame) -> DataFrame:
         "page_id", F.lit(0).alias("card_index"), "run_id", "url", "brand", "model",
         "processor", "ram", "storage", strip(first("found", "price")).alias("price"),
         "website", "category", utc_date("fetched_at").alias("scraping_date"),
-        promotion_text(exists("found", "promotion")).alias("promotion"))
+        promotion_text(exists("found", "promotion")).alias("promotion"), "fetched_at")
 
 
 def flipkart_cards(parsed: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def flipkart_listings(parsed: DataFrame) -> DataFrame:
         specs["ram"].alias("ram"), specs["storage"].alias("storage"), "price", "website",
         "category", utc_date("fetched_at").alias("scraping_date"),
         promotion_text(F.col("has_list_price")).alias("promotion"),
-        cardfn.card_error("category", "title", "bullets").alias("card_error"))
+        cardfn.card_error("category", "title", "bullets").alias("card_error"), "fetched_at")
 
 
 def reliance_specs(parsed: DataFrame) -> DataFrame:
@@ -132,20 +132,16 @@ def reliance_listings(parsed: DataFrame) -> DataFrame:
         strip(first("found", "price")).alias("price"), "website", "category",
         utc_date("fetched_at").alias("scraping_date"),
         promotion_text(exists("found", "promotion_2") | exists("found", "promotion_3"))
-        .alias("promotion"))
+        .alias("promotion"), "fetched_at")
 
 
-def all_listings(parsed: DataFrame, with_card_error: bool = False) -> DataFrame:
+def all_listings(parsed: DataFrame, with_card_error: bool = False,
+                 with_capture_time: bool = False) -> DataFrame:
     """Listings of all three sites in one schema (``card_index`` 0 for product pages)."""
+    extra = (["card_error"] if with_card_error else []) + \
+        (["fetched_at"] if with_capture_time else [])
     flip = flipkart_listings(parsed)
-    if not with_card_error:
-        flip = flip.drop("card_error")
-    else:
-        flip = flip.select(*LISTING_OUT, "card_error")
-    others = [ebay_listings(parsed), reliance_listings(parsed)]
-    if with_card_error:
-        others = [o.withColumn("card_error", F.lit(False)) for o in others]
-    out = flip.select(*flip.columns)
-    for o in others:
-        out = out.unionByName(o)
-    return out
+    ebay = ebay_listings(parsed).withColumn("card_error", F.lit(False))
+    rel = reliance_listings(parsed).withColumn("card_error", F.lit(False))
+    cols = LISTING_OUT + extra
+    return flip.select(*cols).unionByName(ebay.select(*cols)).unionByName(rel.select(*cols))

@@ -21,16 +21,23 @@ from pricelens.sources import tables
 LISTING_KEY = ["page_id", "card_index"]
 
 
-def _parsed(spark: SparkSession, data_dir: str, kinds: tuple | None = None) -> DataFrame:
-    """Captures parsed with their site profile; ``kinds`` limits the profiles used."""
+def parsed_pages(spark: SparkSession, data_dir: str, kinds: tuple | None = None,
+            websites: tuple | None = None) -> DataFrame:
+    """All captures, those of the given ``website:kind`` profiles parsed.
+
+    Other captures stay (with empty selections) for status bookkeeping, but
+    their HTML is not sent to the Python tasks.
+    """
     profiles = PROFILES if kinds is None else {k: v for k, v in PROFILES.items() if k in kinds}
     pages = tables.read_pages(spark, data_dir)
+    if websites is not None:
+        pages = pages.filter(F.col("website").isin(list(websites)))
     if kinds is not None:
         wanted = F.lit(False)
         for k in kinds:
             site, kind = k.split(":")
             wanted = wanted | ((F.col("website") == site) & (F.col("kind") == kind))
-        pages = pages.filter(wanted)
+        pages = pages.withColumn("html", F.when(wanted, F.col("html")))
     return extract.parse_pages(tables.spread(pages), profiles)
 
 
@@ -74,7 +81,7 @@ def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = _parsed(spark, data_dir, ("ebay:results", "flipkart:results",
+    parsed = parsed_pages(spark, data_dir, ("ebay:results", "flipkart:results",
                                        "reliancedigital:results"))
     return crawl.result_pages(parsed)
 
@@ -96,26 +103,26 @@ def pages_until_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed flag and failing page per crawl and category, and success per site."""
-    parsed = materialize(_parsed(spark, data_dir, ("ebay:results", "flipkart:results",
+    parsed = materialize(parsed_pages(spark, data_dir, ("ebay:results", "flipkart:results",
                                                    "reliancedigital:results")))
     return crawl.crawl_status(parsed, tables.read_targets(spark, data_dir))
 
 
 def spec_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five spec fields of each eBay product page."""
-    rows = extract.ebay_specs(_parsed(spark, data_dir, ("ebay:product",)))
+    rows = extract.ebay_specs(parsed_pages(spark, data_dir, ("ebay:product",)))
     return rows.select("page_id", "brand", "model", "processor", "ram", "storage") \
         .dropDuplicates(["page_id"])
 
 
 def extract_ebay(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw listing per captured eBay product page."""
-    rows = extract.ebay_listings(_parsed(spark, data_dir, ("ebay:product",)))
-    return rows.dropDuplicates(LISTING_KEY)
+    rows = extract.ebay_listings(parsed_pages(spark, data_dir, ("ebay:product",)))
+    return rows.select(*extract.LISTING_OUT).dropDuplicates(LISTING_KEY)
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.flipkart_cards(_parsed(spark, data_dir, ("flipkart:results",))) \
+    return extract.flipkart_cards(parsed_pages(spark, data_dir, ("flipkart:results",))) \
         .dropDuplicates(LISTING_KEY)
 
 
@@ -157,20 +164,20 @@ def split_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_flipkart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw listing per Flipkart card, flagging incomplete cards."""
-    rows = extract.flipkart_listings(_parsed(spark, data_dir, ("flipkart:results",)))
-    return rows.dropDuplicates(LISTING_KEY)
+    rows = extract.flipkart_listings(parsed_pages(spark, data_dir, ("flipkart:results",)))
+    return rows.select(*extract.LISTING_OUT, "card_error").dropDuplicates(LISTING_KEY)
 
 
 def spec_table_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label-to-value spec map of each Reliance Digital product page."""
-    rows = extract.reliance_specs(_parsed(spark, data_dir, ("reliancedigital:product",)))
+    rows = extract.reliance_specs(parsed_pages(spark, data_dir, ("reliancedigital:product",)))
     return rows.select("page_id", "specs").dropDuplicates(["page_id"])
 
 
 def extract_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw listing per captured Reliance Digital product page."""
-    rows = extract.reliance_listings(_parsed(spark, data_dir, ("reliancedigital:product",)))
-    return rows.dropDuplicates(LISTING_KEY)
+    rows = extract.reliance_listings(parsed_pages(spark, data_dir, ("reliancedigital:product",)))
+    return rows.select(*extract.LISTING_OUT).dropDuplicates(LISTING_KEY)
 
 
 LISTING_PAGES = ("ebay:product", "flipkart:results", "reliancedigital:product")
@@ -178,7 +185,7 @@ LISTING_PAGES = ("ebay:product", "flipkart:results", "reliancedigital:product")
 
 def union_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings of all three retailers in one schema, nothing deduplicated across sites."""
-    rows = extract.all_listings(_parsed(spark, data_dir, LISTING_PAGES))
+    rows = extract.all_listings(parsed_pages(spark, data_dir, LISTING_PAGES))
     return rows.dropDuplicates(LISTING_KEY)
 
 
@@ -203,10 +210,12 @@ def dedup_page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
                     "_c.page_number", "_c.fetched_at", "captures"))
 
 
-def extracted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def extracted_listings(spark: SparkSession, data_dir: str,
+                       with_capture_time: bool = False) -> DataFrame:
     """Raw listings of every kept capture: one capture per URL and crawl, earliest first."""
-    parsed = _parsed(spark, data_dir, LISTING_PAGES)
-    return extract.all_listings(crawl.earliest_captures(parsed))
+    parsed = parsed_pages(spark, data_dir, LISTING_PAGES)
+    return extract.all_listings(crawl.earliest_captures(parsed),
+                                with_capture_time=with_capture_time)
 
 
 def extract_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
