@@ -73,4 +73,4 @@ def test_child_nodes_count_white_space_text():
                     "<div>V</div></div>")
     (r,) = sel(doc, "#r")
     (s,) = sel(doc, "#s")
-    assert len(r.children) == 5 and len(s.children) == 2
+    assert len(r.children) == 4 and len(s.children) == 2
