@@ -76,8 +76,14 @@ def flipkart_card_fields(card: Column) -> dict[str, Column]:
             "has_list_price": exists(found, "list_price"), "bullets": values(found, "bullets")}
 
 
-def flipkart_row(card: Column, category: Column) -> Column:
-    c = flipkart_card_fields(card)
+def prepared_cards(cards: Column) -> Column:
+    """The product cards of a page as structs of their plain fields."""
+    return F.transform(_card_list(cards, "card"), lambda c: F.struct(
+        *[v.alias(k) for k, v in flipkart_card_fields(c).items()]))
+
+
+def flipkart_row(c: Column, category: Column) -> Column:
+    """A listing from one prepared card (see :func:`prepared_cards`)."""
     specs = cardfn.card_specs(category, c["bullets"])
     return _row(brand=cardfn.title_brand(c["title"]), model=cardfn.title_model(c["title"]),
                 processor=specs["processor"], ram=specs["ram"], storage=specs["storage"],
@@ -158,10 +164,10 @@ def flipkart_cards(parsed: DataFrame) -> DataFrame:
 
 def flipkart_listings(parsed: DataFrame) -> DataFrame:
     """One raw listing per Flipkart card, with ``card_error`` for incomplete cards."""
-    rows = F.transform(_card_list(F.col("cards"), "card"),
-                       lambda c: flipkart_row(c, F.col("category")))
-    return _listing_rows(parsed.filter(_is("flipkart", "results")), rows,
-                         ["r.card_error", "fetched_at"])
+    pages = parsed.filter(_is("flipkart", "results")).withColumn(
+        "_cards", prepared_cards(F.col("cards")))
+    rows = F.transform("_cards", lambda c: flipkart_row(c, F.col("category")))
+    return _listing_rows(pages, rows, ["r.card_error", "fetched_at"])
 
 
 def reliance_specs(parsed: DataFrame) -> DataFrame:
@@ -172,8 +178,9 @@ def reliance_specs(parsed: DataFrame) -> DataFrame:
 
 def reliance_listings(parsed: DataFrame) -> DataFrame:
     """One raw listing per Reliance Digital product page, from its spec map and price block."""
-    rows = F.array(reliance_row(F.col("found"), reliance_spec_map(F.col("cards"))))
-    return _listing_rows(parsed.filter(_is("reliancedigital", "product")), rows, ["fetched_at"])
+    pages = reliance_specs(parsed)
+    rows = F.array(reliance_row(F.col("found"), F.col("specs")))
+    return _listing_rows(pages, rows, ["fetched_at"])
 
 
 def all_listings(parsed: DataFrame, with_card_error: bool = False,
@@ -183,14 +190,16 @@ def all_listings(parsed: DataFrame, with_card_error: bool = False,
     Each capture yields an array of listing structs chosen by its site and
     kind, exploded once, so the pages are scanned and parsed a single time.
     """
+    listing_pages = (_is("ebay", "product") | _is("reliancedigital", "product")
+                     | _is("flipkart", "results"))
+    pages = parsed.filter(listing_pages).withColumns({
+        "_specs": F.when(_is("reliancedigital", "product"), reliance_spec_map(F.col("cards"))),
+        "_cards": F.when(_is("flipkart", "results"), prepared_cards(F.col("cards")))})
     rows = (F.when(_is("ebay", "product"), F.array(ebay_row(F.col("found"))))
             .when(_is("reliancedigital", "product"),
-                  F.array(reliance_row(F.col("found"), reliance_spec_map(F.col("cards")))))
+                  F.array(reliance_row(F.col("found"), F.col("_specs"))))
             .when(_is("flipkart", "results"),
-                  F.transform(_card_list(F.col("cards"), "card"),
-                              lambda c: flipkart_row(c, F.col("category")))))
+                  F.transform("_cards", lambda c: flipkart_row(c, F.col("category")))))
     extra = (["r.card_error"] if with_card_error else []) + \
         (["fetched_at"] if with_capture_time else [])
-    listing_pages = (_is("ebay", "product") | _is("reliancedigital", "product")
-                     | _is("flipkart", "results"))
-    return _listing_rows(parsed.filter(listing_pages), rows, extra)
+    return _listing_rows(pages, rows, extra)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import join_small
@@ -19,21 +19,90 @@ GROUP = ["category", "website"]
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def price_describe(clean: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
+                    probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group, interpolating linearly at position ``p(n - 1)``.
+
+    No group is gathered in one task, however large: values are first counted
+    per ``(group, value)``; the counts are range-partitioned by
+    ``(group, value)`` (a hot group spans several partitions); the number of
+    rows before each distinct value is the sum of the group's counts in
+    earlier partitions (one row per partition) plus a running sum inside its
+    own partition. The values at the two ranks around each position are then
+    picked from the counted rows and interpolated. Returns one row per group
+    with one column ``q<i>`` per probability.
+    """
+    group = list(group)
+    counted = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = counted.repartitionByRange(int(parts), *group, value) \
+        .withColumn("_part", F.spark_partition_id())
+    blocks = ranged.groupBy(*group, "_part").agg(F.sum("_c").alias("_block"))
+    before_block = Window.partitionBy(*group).orderBy("_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_block_offset",
+                               F.coalesce(F.sum("_block").over(before_block), F.lit(0)))
+    totals = blocks.groupBy(*group).agg(F.sum("_block").alias("_n"))
+    inside = Window.partitionBy(*group, "_part").orderBy(value) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (ranged.withColumn("_in", F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+              .join(blocks.select(*group, "_part", "_block_offset"), group + ["_part"])
+              .withColumn("_before", F.col("_block_offset") + F.col("_in")))
+    wanted = totals.select(*group, "_n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("q"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
+    ])).alias("_t")).select(
+        *group, "_n", "_t.q", (F.col("_t.p") * (F.col("_n") - 1)).alias("_pos"))
+    wanted = wanted.withColumn("_lo", F.floor("_pos")).withColumn(
+        "_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
+    ranks = wanted.select(*group, "q", "_pos", "_lo", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("_lo").alias("rank")),
+        F.struct(F.lit(1).alias("side"), F.col("_hi").alias("rank")))).alias("_r"))
+    hits = (join_small(ranked.select(*group, value, "_c", "_before"), ranks, group)
+            .filter((F.col("_before") <= F.col("_r.rank"))
+                    & (F.col("_r.rank") < F.col("_before") + F.col("_c"))))
+    picked = hits.groupBy(*group, "q", "_pos", "_lo").agg(
+        F.min(F.when(F.col("_r.side") == 0, F.col(value))).alias("_v0"),
+        F.min(F.when(F.col("_r.side") == 1, F.col(value))).alias("_v1"))
+    interpolated = picked.withColumn(
+        "_v", F.col("_v0") + (F.col("_pos") - F.col("_lo")) * (F.col("_v1") - F.col("_v0")))
+    return interpolated.groupBy(*group).agg(*[
+        F.max(F.when(F.col("q") == i, F.col("_v"))).alias(f"q{i}") for i in range(len(probs))])
+
+
+# Largest group whose exact quartiles are computed in one aggregation buffer.
+IN_MEMORY_QUANTILE_ROWS = 1_000_000
+
+
+def price_describe(clean: DataFrame, group: Sequence[str] = GROUP,
+                   in_memory_rows: int = IN_MEMORY_QUANTILE_ROWS) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum per group.
 
-    Quartiles interpolate linearly between sorted prices at ``p(n - 1)``.
-    ``percentile`` is exact and merges per-task value counts, so its memory is
-    the number of distinct prices of a group.
+    Quartiles are exact (linear interpolation between sorted prices at
+    ``p(n - 1)``). Groups of at most ``in_memory_rows`` rows use Spark's
+    ``percentile``, whose per-group buffer of distinct prices is then bounded
+    by that size; larger groups go through :func:`exact_quantiles`, which
+    spreads a group over many tasks. ``clean`` is read several times and
+    should be materialised.
     """
-    q = F.percentile("price", F.array(*[F.lit(p) for p in QUARTILES]))
-    return (clean.groupBy(*group)
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean"),
-                 F.stddev_samp("price").alias("std"), F.min("price").alias("min"),
-                 q.alias("_q"), F.max("price").alias("max"))
-            .select(*group, "n", "mean", "std", "min",
-                    *[F.col("_q")[i].alias(name) for i, name in
-                      enumerate(("q25", "q50", "q75"))], "max"))
+    group = list(group)
+    moments = clean.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean"),
+        F.stddev_samp("price").alias("std"), F.min("price").alias("min"),
+        F.max("price").alias("max"))
+    in_memory = F.percentile("price", F.array(*[F.lit(p) for p in QUARTILES]))
+    large = moments.filter(F.col("n") > in_memory_rows).select(*group)
+    if large.isEmpty():
+        quartiles = clean.groupBy(*group).agg(in_memory.alias("_q")).select(
+            *group, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(QUARTILES))])
+    else:
+        small = join_small(clean, large, group, "left_anti")
+        quartiles = small.groupBy(*group).agg(in_memory.alias("_q")).select(
+            *group, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(QUARTILES))])
+        big = join_small(clean, large, group, "left_semi")
+        quartiles = quartiles.unionByName(exact_quantiles(big, group, "price", QUARTILES))
+    return moments.join(quartiles, group).select(
+        *group, "n", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+        F.col("q2").alias("q75"), "max")
 
 
 def price_describe_approx(clean: DataFrame, group: Sequence[str] = GROUP,

@@ -18,7 +18,7 @@ TREND = ["category", "website", "scraping_date"]
 
 def price_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of clean prices per category and website."""
-    return stats.price_describe(clean_listings(spark, data_dir))
+    return stats.price_describe(materialize(clean_listings(spark, data_dir)))
 
 
 def price_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,4 +188,4 @@ def pages_to_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = ops.clean_listings(rows, tables.read_fx_rates(spark, data_dir),
                                order=("fetched_at", "page_id", "card_index"),
                                distinct_key=None)
-    return stats.price_describe(clean)
+    return stats.price_describe(materialize(clean))

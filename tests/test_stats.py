@@ -139,3 +139,31 @@ def test_bootstrap_laws_on_clean_listings(spark, sf001, job):
             se = r.s / math.sqrt(r.n)
             assert abs(r.ci_low - (r.mean - 1.96 * se)) <= 0.4 * se
             assert abs(r.ci_high - (r.mean + 1.96 * se)) <= 0.4 * se
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(3)
+    groups = {"hot": [round(rng.uniform(1, 500), 2) for _ in range(20000)],
+              "ties": [5.0] * 7 + [9.0] * 3, "one": [42.0], "two": [1.0, 4.0]}
+    rows = [(i, "c", g, p, None) for g, ps in groups.items() for i, p in enumerate(ps)]
+    df = spark.createDataFrame(rows, "src_order long, category string, website string, "
+                                     "price double, scraping_date date")
+    got = {r.website: r for r in stats.exact_quantiles(
+        df, ["category", "website"], "price", [0.0, 0.25, 0.5, 0.75, 1.0]).collect()}
+    for g, ps in groups.items():
+        want = np.quantile(np.array(ps), [0.0, 0.25, 0.5, 0.75, 1.0])
+        have = [got[g][f"q{i}"] for i in range(5)]
+        assert np.allclose(have, want, rtol=1e-12, atol=1e-9), (g, have, want)
+
+
+def test_describe_large_group_path_matches_in_memory_path(spark):
+    prices = [float((i * 7919) % 1013) / 4 for i in range(3000)]
+    df = clean_rows(spark, prices).unionByName(clean_rows(spark, [1, 2, 3], "flipkart",
+                                                          start=5000))
+    a = sorted(map(tuple, stats.price_describe(df).collect()))
+    b = sorted(map(tuple, stats.price_describe(df, in_memory_rows=100).collect()))
+    assert len(a) == 2 and a == b
