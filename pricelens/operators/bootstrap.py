@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from pricelens.operators.joins import join_small
 from pricelens.session import ship_library
+from pricelens.sources.tables import task_count
 
 DEFAULT_REPLICATES = 1000
 DEFAULT_SEED = 20250106
@@ -63,7 +64,7 @@ def poisson_weights(keys: np.ndarray, replicates: int, seed: int) -> np.ndarray:
 
 
 def _split_sums(group: Sequence[str], replicates: int, seed: int):
-    cols = list(group) + ["_split"]
+    cols = list(group) + ["_split", "_splits"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[tuple, list] = {}
@@ -98,51 +99,66 @@ def _split_sums(group: Sequence[str], replicates: int, seed: int):
     return run
 
 
+def split_size(stats: DataFrame, min_rows: int, max_rows: int) -> int:
+    """Rows per split: enough splits for every core, never below ``min_rows``."""
+    total = stats.agg(F.sum("n")).first()[0] or 0
+    cores = stats.sparkSession.sparkContext.defaultParallelism
+    return int(min(max_rows, max(min_rows, -(-total // (cores * 4)))))
+
+
 def bootstrap_mean_ci(clean: DataFrame, group: Sequence[str], replicates: int = DEFAULT_REPLICATES,
                       level: float = 0.95, seed: int = DEFAULT_SEED,
-                      rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-                      key: str = "src_order") -> DataFrame:
+                      rows_per_split: int | None = None, key: str = "src_order") -> DataFrame:
     """Per group: ``n``, ``mean`` and the bootstrap interval ``ci_low``, ``ci_high``.
 
-    ``key`` must identify a row. Groups of one row get a null interval. The
-    interval is kept inside ``[min, max]`` and around the mean.
+    ``key`` must identify a row. Each group is cut into splits of about
+    ``rows_per_split`` rows (by default sized so every core gets work); each
+    split's replicate sums come from one Arrow task; the sums of a replicate
+    are added over the splits as exact decimals, and the interval is the
+    2.5th and 97.5th percentiles of the replicate means (at most
+    ``replicates`` values per group). Groups of one row get a null interval;
+    the interval is kept inside ``[min, max]`` and around the mean.
     """
     group = list(group)
     stats = clean.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean"),
         F.min("price").alias("_min"), F.max("price").alias("_max"))
-    splits = stats.select(*group, F.ceil(F.col("n") / F.lit(rows_per_split)).cast("long")
+    size = rows_per_split or split_size(stats, 10_000, DEFAULT_ROWS_PER_SPLIT)
+    splits = stats.select(*group, F.ceil(F.col("n") / F.lit(size)).cast("long")
                           .alias("_splits"))
     rows = join_small(
         clean.select(*group, F.col(key).cast("long").alias("_key"),
                      F.round(F.col("price") * 100).cast("long").alias("_cents")),
         splits, group)
     rows = (rows.withColumn("_split", F.pmod(F.xxhash64("_key"), F.col("_splits")))
-            .drop("_splits")
-            .repartition(*group, "_split"))
+            .repartition(task_count(clean.sparkSession), *group, "_split"))
     out_schema = T.StructType(
         [clean.schema[c] for c in group]
-        + [T.StructField("_split", T.LongType()),
+        + [T.StructField("_split", T.LongType()), T.StructField("_splits", T.LongType()),
            T.StructField("s", T.ArrayType(T.LongType())),
            T.StructField("w", T.ArrayType(T.LongType()))])
     ship_library()
     parts = rows.mapInArrow(_split_sums(group, replicates, seed), out_schema)
-    zero = f"array_repeat(cast(0 as bigint), {replicates})"
-    totals = parts.groupBy(*group).agg(F.collect_list(F.struct("s", "w")).alias("_parts"))
-    totals = totals.select(
-        *group,
-        F.expr(f"aggregate(_parts, {zero}, (acc, p) -> zip_with(acc, p.s, (a, b) -> a + b))")
-        .alias("_s"),
-        F.expr(f"aggregate(_parts, {zero}, (acc, p) -> zip_with(acc, p.w, (a, b) -> a + b))")
-        .alias("_w"))
-    means = totals.select(*group, F.expr(
-        "array_sort(filter(zip_with(_s, _w, (s, w) -> "
+    tail = (1.0 - level) / 2.0
+    # Groups held by one split: the interval comes straight from its sums.
+    whole = parts.filter(F.col("_splits") == 1).select(*group, F.expr(
+        "array_sort(filter(zip_with(s, w, (s, w) -> "
         "CASE WHEN w > 0 THEN cast(s AS double) / w / 100 END), m -> m IS NOT NULL))")
         .alias("_m"))
-    tail = (1.0 - level) / 2.0
-    ci = means.select(*group, _quantile_sorted("_m", tail).alias("_lo"),
-                      _quantile_sorted("_m", 1.0 - tail).alias("_hi"))
-    joined = stats.join(ci, group, "left")
+    whole = whole.select(*group, _quantile_sorted("_m", tail).alias("_lo"),
+                         _quantile_sorted("_m", 1.0 - tail).alias("_hi"))
+    # Larger groups: add each replicate's sums over the splits.
+    per_replicate = parts.filter(F.col("_splits") > 1).select(
+        *group, F.posexplode(F.arrays_zip("s", "w")).alias("b", "sw"))
+    sums = per_replicate.groupBy(*group, "b").agg(
+        F.sum(F.col("sw.s").cast("decimal(38,0)")).alias("_s"),
+        F.sum(F.col("sw.w").cast("decimal(38,0)")).alias("_w"))
+    means = sums.filter(F.col("_w") > 0).select(
+        *group, (F.col("_s").cast("double") / F.col("_w").cast("double") / 100).alias("_m"))
+    split = means.groupBy(*group).agg(
+        F.percentile("_m", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_p")).select(
+        *group, F.col("_p")[0].alias("_lo"), F.col("_p")[1].alias("_hi"))
+    joined = stats.join(whole.unionByName(split), group, "left")
     has_ci = F.col("n") >= 2
     low = F.least(F.greatest(F.col("_lo"), F.col("_min")), F.col("mean"))
     high = F.greatest(F.least(F.col("_hi"), F.col("_max")), F.col("mean"))
@@ -151,10 +167,13 @@ def bootstrap_mean_ci(clean: DataFrame, group: Sequence[str], replicates: int =
 
 
 def _quantile_sorted(arr: str, p: float):
-    """Linear-interpolation quantile of a sorted, non-empty array column."""
+    """Linear-interpolation quantile of a sorted array column (null when empty)."""
     m = f"size({arr})"
     pos = f"({p} * ({m} - 1))"
     i = f"cast(floor({pos}) as int)"
+    j = f"cast(ceil({pos}) as int)"
     lo = f"element_at({arr}, {i} + 1)"
-    hi = f"element_at({arr}, least({i} + 2, {m}))"
-    return F.expr(f"CASE WHEN {m} > 0 THEN {lo} + ({pos} - {i}) * ({hi} - {lo}) END")
+    hi = f"element_at({arr}, {j} + 1)"
+    # The same arithmetic as Spark's percentile, so both paths agree to the bit.
+    return F.expr(f"CASE WHEN {m} = 0 THEN NULL WHEN {i} = {j} THEN {lo} "
+                  f"ELSE ({j} - {pos}) * {lo} + ({pos} - {i}) * {hi} END")

@@ -32,6 +32,7 @@ from pricelens.functions.listing import (clean_model, clean_processor, format_ca
 from pricelens.functions.text import null_token_to_null
 from pricelens.operators.joins import join_small
 from pricelens.sources.schemas import LISTING_COLUMNS, PRODUCT_DAY_KEY, TEXT_COLUMNS
+from pricelens.sources.tables import spread
 
 PAIR = ["website", "category"]
 STRING_COLUMNS = ["brand", "model", "processor", "ram", "storage", "website", "category",
@@ -82,12 +83,11 @@ def imputed_capacities(rows: DataFrame, distinct_key: str | None = "src_order",
     Modes are counted over distinct listings: ``distinct_key`` names the column
     whose equal values are copies of one listing (None when rows are distinct).
     """
-    parsed = parse_capacities(rows)
-    counted = parsed.select(*group, *([distinct_key] if distinct_key else []), "ram_gb",
-                            "storage_gb")
+    counted = rows.select(*group, *([distinct_key] if distinct_key else []), "ram", "storage")
     if distinct_key:
         counted = counted.dropDuplicates([distinct_key])
-    return impute_capacities(parsed, capacity_modes(counted, group), group)
+    modes = capacity_modes(parse_capacities(counted), group)
+    return impute_capacities(parse_capacities(spread(rows)), modes, group)
 
 
 def clean_values(imputed: DataFrame, rates: Sequence[tuple[str, float]]) -> DataFrame:
@@ -169,7 +169,7 @@ def cheapest_raw_listing(raw: DataFrame, rates: Sequence[tuple[str, float]]) ->
     or grouping column are dropped; text compares exactly as scraped.
     """
     rows = apply_null_tokens(raw.select("src_order", *LISTING_COLUMNS))
-    rows = rows.withColumn("price", price_to_usd("price", rates))
+    rows = spread(rows).withColumn("price", price_to_usd("price", rates))
     complete = F.lit(True)
     for c in PRODUCT_DAY_KEY:
         complete = complete & F.col(c).isNotNull()

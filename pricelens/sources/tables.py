@@ -25,15 +25,31 @@ def spread(df: DataFrame) -> DataFrame:
     over the cluster's default parallelism; large tables already scan as many
     splits and are left alone (no extra shuffle).
     """
+    if _shuffles(df):
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
+_SHUFFLING = ("Aggregate", "Join", "Repartition", "Window", "Sort", "Expand", "Deduplicate")
+
+
+def _shuffles(df: DataFrame) -> bool:
+    """Whether the plan already has a shuffle (its partition count is set by that shuffle)."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any(op in plan for op in _SHUFFLING)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a CPU-heavy stage: at least one task per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def read_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw listings, spread over the cores for the per-row cleaning work."""
-    return spread(read_table(spark, data_dir, "raw_listings"))
+    return read_table(spark, data_dir, "raw_listings")
 
 
 def read_fx_rates(spark: SparkSession, data_dir: str) -> list[tuple[str, float]]:
