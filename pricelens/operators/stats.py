@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import join_small
+from pricelens.sources.tables import task_count
 
 GROUP = ["category", "website"]
 QUARTILES = [0.25, 0.5, 0.75]
@@ -177,7 +178,7 @@ def price_kde(clean: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
               .join(bounds, "category")
               .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2)))
     distinct_prices = clean.groupBy("category", "website", "price").agg(
-        F.count(F.lit(1)).alias("c"))
+        F.count(F.lit(1)).alias("c")).repartition(task_count(clean.sparkSession), "price")
     grid = (join_small(distinct_prices, params.select("category", "website", "lo", "hi", "h"),
                        ["category", "website"])
             .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))))
