@@ -61,7 +61,7 @@ def html_select(spark: SparkSession, data_dir: str) -> DataFrame:
     Reads both the captured retailer pages (successful ones) and the general
     web page table; ``source`` tells them apart.
     """
-    snaps = tables.scan_pages(spark, data_dir).select(
+    snaps = tables.read_pages(spark, data_dir).filter(F.col("status") == 200).select(
         F.lit("page_snapshots").alias("source"), "page_id", "url", "html")
     other = tables.read_table(spark, data_dir, "pages").select(
         F.lit("pages").alias("source"), "page_id", "url", "html")
@@ -70,9 +70,12 @@ def html_select(spark: SparkSession, data_dir: str) -> DataFrame:
                         keep=["source", "page_id", "url"])
     entries = found.select("source", "page_id", "url",
                            F.explode("found").alias("selector", "matches"))
-    return entries.select("source", "page_id", "url", "selector",
-                          F.posexplode("matches").alias("position", "value")) \
-        .withColumn("position", F.col("position").cast("int"))
+    rows = entries.select("source", "page_id", "url", "selector",
+                          F.posexplode("matches").alias("position", "value"))
+    # Captures delivered twice parse to identical rows; drop them after parsing,
+    # so the HTML itself is never shuffled.
+    return rows.withColumn("position", F.col("position").cast("int")) \
+        .dropDuplicates(["source", "page_id", "selector", "position"])
 
 
 def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
