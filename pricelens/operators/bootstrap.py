@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators.joins import join_small
-from pricelens.session import ship_library
+from pricelens.session import materialize, ship_library
 from pricelens.sources.tables import task_count
 
 DEFAULT_REPLICATES = 1000
@@ -138,7 +138,9 @@ def bootstrap_mean_ci(clean: DataFrame, group: Sequence[str], replicates: int =
            T.StructField("s", T.ArrayType(T.LongType())),
            T.StructField("w", T.ArrayType(T.LongType()))])
     ship_library()
-    parts = rows.mapInArrow(_split_sums(group, replicates, seed), out_schema)
+    # The split sums are small (one pair of arrays per split) and read by both
+    # interval paths below; materialise them so the Python stage runs once.
+    parts = materialize(rows.mapInArrow(_split_sums(group, replicates, seed), out_schema))
     tail = (1.0 - level) / 2.0
     # Groups held by one split: the interval comes straight from its sums.
     whole = parts.filter(F.col("_splits") == 1).select(*group, F.expr(
