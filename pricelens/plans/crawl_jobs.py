@@ -184,7 +184,8 @@ def scrape_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """From captured pages to the price summary per category and website, in one job."""
-    rows = extracted_listings(spark, data_dir, with_capture_time=True)
+    # Cleaning reads the listings twice (capacity modes, then rows): parse pages once.
+    rows = materialize(extracted_listings(spark, data_dir, with_capture_time=True))
     clean = ops.clean_listings(rows, tables.read_fx_rates(spark, data_dir),
                                order=("fetched_at", "page_id", "card_index"),
                                distinct_key=None)

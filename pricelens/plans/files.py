@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pricelens.operators import cleaning as ops
 from pricelens.plans import cleaning as cleaning_jobs
 from pricelens.plans import pages as page_jobs
-from pricelens.session import work_path
+from pricelens.session import materialize, work_path
 from pricelens.sources import csv_files, sinks
 from pricelens.sources.schemas import CLEAN_LISTINGS, EXTRACTED_LISTINGS, LISTING_COLUMNS
 from pricelens.sources.tables import read_fx_rates, read_table
@@ -59,6 +59,8 @@ def cleaned_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = csv_files.typed_listing(records)
     site, category = csv_files.file_pair(F.col("file_path"))
     rows = rows.withColumns({"website": site, "category": category})
+    # Cleaning reads the records twice (capacity modes, then rows): split the files once.
+    rows = materialize(rows.select(*CSV_ORDER, *LISTING_COLUMNS))
     clean = ops.clean_listings(rows, read_fx_rates(spark, data_dir), order=CSV_ORDER,
                                distinct_key=None)
     return clean.select(*LISTING_COLUMNS)
