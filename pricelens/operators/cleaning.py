@@ -148,7 +148,8 @@ def clean_listings(raw: DataFrame, rates: Sequence[tuple[str, float]],
     cleaned = cleaned.withColumn("model", F.coalesce(F.col("model"), F.lit("nan")))
     complete = (F.col("brand").isNotNull() & F.col("processor").isNotNull()
                 & F.col("scraping_date").isNotNull())
-    return keep_cheapest(cleaned, PRODUCT_DAY_KEY, order, eligible=complete)
+    return keep_cheapest(cleaned, PRODUCT_DAY_KEY, order, eligible=complete) \
+        .select(*order, *LISTING_COLUMNS)
 
 
 def dedup_exact(raw: DataFrame, key: str = "src_order") -> DataFrame:
