@@ -264,7 +264,8 @@ FROM visited_urls"""
 DEDUP_PAGE_CAPTURES_SQL = """SELECT website, category, run_id, url,
   arg_min(page_id, (fetched_at, page_id)) AS page_id, arg_min(attempt, (fetched_at, page_id)) AS attempt,
   arg_min(kind, (fetched_at, page_id)) AS kind,
-  arg_min(page_number, (fetched_at, page_id)) AS page_number, min(fetched_at) AS fetched_at,
+  arg_min(page_number, (fetched_at, page_id)) AS page_number,
+  timezone('UTC', min(fetched_at)) AS fetched_at,
   count(DISTINCT page_id) AS captures
 FROM page_snapshots WHERE status = 200 GROUP BY website, category, run_id, url"""
 

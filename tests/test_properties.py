@@ -55,3 +55,32 @@ def test_funnel_is_monotone_and_ends_at_the_clean_rows(spark):
     for r in ops.cleaning_funnel(raw, rates).collect():
         assert r.raw >= r.with_brand_price >= r.distinct_rows >= r.with_keys >= r.final
         assert r.final == final[(r.website, r.category)]
+
+
+def test_checked_broadcast_falls_back_to_a_shuffle_join(spark):
+    from pricelens.operators.joins import join_small
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 7)
+    small = spark.range(7).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 10)
+    a = sorted(map(tuple, join_small(big, small, "k", max_rows=100).collect()))
+    b = sorted(map(tuple, join_small(big, small, "k", max_rows=3).collect()))
+    assert a == b and len(a) == 1000
+
+
+def test_approximate_quartiles_are_close_in_rank(spark, sf001):
+    from pricelens.plans import analysis, cleaning
+
+    approx = {(r.category, r.website): r for r in
+              analysis.price_describe_approx(spark, sf001).collect()}
+    prices: dict = {}
+    for r in cleaning.clean_listings(spark, sf001).select("category", "website", "price") \
+            .collect():
+        prices.setdefault((r.category, r.website), []).append(r.price)
+    for key, ps in prices.items():
+        ps.sort()
+        n = len(ps)
+        row = approx[key]
+        assert row.n == n and row.min == ps[0] and row.max == ps[-1]
+        for p, got in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+            ranks = [i for i, v in enumerate(ps) if v == got]
+            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= max(1, 0.01 * n)
