@@ -118,7 +118,7 @@ def scrape_site(spark: SparkSession, data_dir: str, website: str,
     out = out or CrawlOutput(work_path(spark, f"crawl-{website}"))
     targets = tables.read_targets(spark, data_dir)
     parsed = materialize(parsed_pages(spark, data_dir, SITE_PAGES[website], websites=(website,)))
-    status = crawl.crawl_status(parsed, targets)
+    status = materialize(crawl.crawl_status(parsed, targets))
     kept = crawl.pages_until_stop(crawl.result_pages(parsed), targets)
     if website == "flipkart":
         kept_pages = parsed.join(kept.select("page_id"), "page_id", "left_semi")
