@@ -177,18 +177,23 @@ def cheapest_raw_listing(raw: DataFrame, rates: Sequence[tuple[str, float]]) ->
     return keep_cheapest(rows, PRODUCT_DAY_KEY, ["src_order"], eligible=complete)
 
 
-def cleaning_funnel(raw: DataFrame, rates: Sequence[tuple[str, float]]) -> DataFrame:
+def cleaning_funnel(raw: DataFrame, rates: Sequence[tuple[str, float]],
+                    reuse=None) -> DataFrame:
     """Rows per ``(website, category)`` left after each stage of the cleaning run.
 
     Stages: ``raw`` (distinct listings), ``with_brand_price``, ``distinct_rows``
     (no two rows equal in all ten cleaned columns), ``with_keys`` (processor and
-    date present) and ``final`` (cheapest per product and day).
+    date present) and ``final`` (cheapest per product and day). The cleaned
+    rows feed several counts; ``reuse`` (for example a checkpoint) lets the
+    caller compute them once.
     """
     rows = apply_null_tokens(raw.select("src_order", *LISTING_COLUMNS)) \
         .dropDuplicates(["src_order"])
     cleaned = clean_values(imputed_capacities(rows, None), rates)
     flagged = cleaned.withColumn("_complete", F.col("brand").isNotNull()
                                  & F.col("price").isNotNull())
+    if reuse is not None:
+        flagged = reuse(flagged)
     complete = drop_incomplete(flagged.filter("_complete")).drop("_complete")
     combos = complete.groupBy(*LISTING_COLUMNS).agg(F.lit(1).alias("_one"))
     keyed = drop_null_keys(combos)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import listing as fn
 from pricelens.operators import cleaning as ops
 from pricelens.sources.schemas import LISTING_COLUMNS
+from pricelens.session import materialize
 from pricelens.sources.tables import read_fx_rates, read_raw_listings
 
 STRING_LISTING_COLUMNS = [c for c in LISTING_COLUMNS if c != "scraping_date"]
@@ -123,4 +124,4 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows per website and category left after each cleaning stage."""
     return ops.cleaning_funnel(read_raw_listings(spark, data_dir),
-                               read_fx_rates(spark, data_dir))
+                               read_fx_rates(spark, data_dir), reuse=materialize)
