@@ -75,28 +75,89 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def chunk_records(chunks: DataFrame) -> DataFrame:
-    """Every CSV record of every chunk, copies of a chunk removed."""
+    """Every CSV record of every file, copies of a chunk removed.
+
+    When no chunk holds an odd number of quotes (the usual case, checked
+    first), every chunk is parsed where it is read. Otherwise chunks that are
+    a segment by themselves still are; the rare chunks of a longer segment are
+    brought together,
+    joined in ``chunk_no`` order and parsed as one text, their records
+    belonging to the segment's first chunk.
+    """
     ship_library()
-    records = spread(chunks).mapInArrow(_parse_batches, RECORD_SCHEMA)
+    if chunks.filter(_odd_quotes() == 1).isEmpty():
+        parts = spread(chunks)
+        return parts.mapInArrow(_parse_batches, RECORD_SCHEMA) \
+            .dropDuplicates(["chunk_id", "rec_index"])
+    segments = chunk_segments(chunks)
+    marked = join_small(chunks, segments, "chunk_id")
+    alone = marked.filter("alone").drop("segment_no", "alone")
+    joined = (marked.filter(~F.col("alone")).dropDuplicates(["chunk_id"])
+              .groupBy("file_path", "segment_no")
+              .agg(F.sort_array(F.collect_list(F.struct("chunk_no", "chunk_id", "written_at",
+                                                        "body"))).alias("_parts"))
+              .select(F.col("_parts")[0]["chunk_id"].alias("chunk_id"), "file_path",
+                      F.col("segment_no").cast("int").alias("chunk_no"),
+                      F.col("_parts")[0]["written_at"].alias("written_at"),
+                      F.array_join(F.col("_parts.body"), "").alias("body")))
+    parts = spread(alone.select(*joined.columns)).unionByName(joined)
+    records = parts.mapInArrow(_parse_batches, RECORD_SCHEMA)
     return records.dropDuplicates(["chunk_id", "rec_index"])
 
 
+def prefix_over_chunks(chunks: DataFrame, value: str, out: str, how=F.sum) -> DataFrame:
+    """Add ``out``: ``how`` (sum or max) of ``value`` over the file's earlier chunks.
+
+    Two levels, so no file meets in one task: inside blocks of ``BLOCK``
+    chunks, then over the per-block results. Null when there is no earlier
+    chunk with a value.
+    """
+    blocked = chunks.withColumn("_block", F.floor(F.col("chunk_no") / BLOCK))
+    in_block = Window.partitionBy("file_path", "_block").orderBy("chunk_no") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    blocked = blocked.withColumn("_in_block", how(value).over(in_block))
+    blocks = blocked.groupBy("file_path", "_block").agg(how(value).alias("_whole"))
+    before = Window.partitionBy("file_path").orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", how("_whole").over(before))
+    joined = blocked.join(blocks.select("file_path", "_block", "_before"),
+                          ["file_path", "_block"])
+    combined = (F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in_block"), F.lit(0))
+                if how is F.sum else F.greatest(F.col("_before"), F.col("_in_block")))
+    return joined.withColumn(out, combined).drop("_block", "_in_block", "_before")
+
+
 def record_offsets(records: DataFrame) -> DataFrame:
     """Per chunk: how many data records precede it in its file."""
     counts = (records.filter(~F.col("is_header"))
-              .groupBy("chunk_id", "file_path", "chunk_no").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("block", F.floor(F.col("chunk_no") / BLOCK)))
-    in_block = Window.partitionBy("file_path", "block").orderBy("chunk_no") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("in_block", F.coalesce(F.sum("n").over(in_block), F.lit(0)))
-    blocks = counts.groupBy("file_path", "block").agg(F.sum("n").alias("block_n"))
-    before = Window.partitionBy("file_path").orderBy("block") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("block_offset", F.coalesce(F.sum("block_n").over(before),
-                                                           F.lit(0)))
-    return (counts.join(blocks.select("file_path", "block", "block_offset"),
-                        ["file_path", "block"])
-            .select("chunk_id", (F.col("block_offset") + F.col("in_block")).alias("offset")))
+              .groupBy("chunk_id", "file_path", "chunk_no").agg(F.count(F.lit(1)).alias("n")))
+    return prefix_over_chunks(counts, "n", "offset").select("chunk_id", "offset")
+
+
+def _odd_quotes():
+    """1 when a chunk holds an odd number of quote characters, else 0."""
+    quotes = F.length("body") - F.length(F.replace(F.col("body"), F.lit('"'), F.lit("")))
+    return (quotes % 2).cast("int")
+
+
+def chunk_segments(chunks: DataFrame) -> DataFrame:
+    """Where each chunk's records start: ``(chunk_id, segment_no, alone)``.
+
+    A chunk that ends inside a quoted field (an odd number of quote
+    characters so far) continues into the next chunk, so they form one
+    segment, numbered by its first chunk. ``alone`` marks the usual case of a
+    chunk that is a segment by itself.
+    """
+    meta = chunks.select("chunk_id", "file_path", "chunk_no", _odd_quotes().alias("odd")) \
+        .dropDuplicates(["chunk_id"])
+    meta = prefix_over_chunks(meta, "odd", "odd_before")
+    meta = meta.withColumn("starts", (F.col("odd_before") % 2) == 0)
+    meta = meta.withColumn("_start_no", F.when(F.col("starts"), F.col("chunk_no")))
+    meta = prefix_over_chunks(meta, "_start_no", "_last_start", how=F.max)
+    segment = F.when(F.col("starts"), F.col("chunk_no")).otherwise(F.col("_last_start"))
+    ends_open = ((F.col("odd_before") + F.col("odd")) % 2) == 1
+    return meta.select("chunk_id", segment.alias("segment_no"),
+                       (F.col("starts") & ~ends_open).alias("alone"))
 
 
 def numbered_records(chunks: DataFrame) -> DataFrame:

@@ -162,3 +162,17 @@ def test_clean_raw_files_matches_cleaning_of_whole_files(spark, sf001, scratch):
         map(tuple, expected.select(*got.columns).collect()))
     assert sorted(d for d in os.listdir(out) if d.startswith("category=")) == [
         "category=laptops", "category=smartphones", "category=tablets"]
+
+
+def test_a_quoted_field_may_continue_into_the_next_chunk(spark):
+    # Made-up listing text: the first flush is cut inside a quoted model name.
+    body0 = HEADER + 'Acme,"Pulse 12,\n'
+    body1 = ' 8GB",P1,8 GB,128 GB,$1,ebay,laptops,2025-01-02,discount\nAcme,M,P2\n'
+    body2 = "Acme,N,P3,8 GB,1 TB,$4,ebay,laptops,2025-01-03,no discount\n"
+    rows = [(1, "landing/w0/ebay_laptops.csv", 0, T0, body0),
+            (2, "landing/w0/ebay_laptops.csv", 1, T0, body1),
+            (3, "landing/w0/ebay_laptops.csv", 2, T0, body2),
+            (3, "landing/w0/ebay_laptops.csv", 2, T0, body2)]
+    scanned = csv_files.typed_listing(csv_files.numbered_records(chunk_frame(spark, rows)))
+    got = {r.record_no: (r.model, r.processor, r.n_fields) for r in scanned.collect()}
+    assert got == {1: ("Pulse 12,\n 8GB", "P1", 10), 2: ("M", "P2", 3), 3: ("N", "P3", 10)}
