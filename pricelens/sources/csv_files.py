@@ -1,12 +1,14 @@
 """The raw listing CSV files, stored as appended chunks.
 
 A file is the concatenation of its chunks in ``chunk_no`` order; the first
-chunk starts with the header line and every flush ends with a line break, so
-each chunk holds whole records and is parsed on its own (quoted fields may hold
-commas, line breaks and doubled quotes). Record numbers count a file's records
-after the header; they come from per-chunk record counts summed in two levels
-(blocks of chunks, then chunks inside a block), so no file's records are
-gathered in one task however large the file grows.
+chunk starts with the header line. Quoted fields may hold commas, line breaks
+and doubled quotes. A flush normally ends with a complete line, so each chunk
+holds whole records and is parsed where it is read; a chunk that ends inside a
+quoted field (an odd count of quote characters so far in the file) is joined
+with the chunks that continue it. Record numbers count a file's records after
+the header; they, like the quote counts, come from per-chunk figures summed in
+two levels (blocks of chunks, then chunks inside a block), so no file is
+gathered in one task however large it grows.
 """
 
 from __future__ import annotations
