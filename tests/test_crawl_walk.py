@@ -75,3 +75,59 @@ def test_crawl_status_equals_a_python_walk(spark, folder):
            for r in pages.crawl_status(spark, data).collect()}
     assert got == want
     assert any(v[1] for v in want.values()) and any(not v[1] for v in want.values())
+
+
+def load(data_dir: str):
+    path = os.path.join(data_dir, "page_snapshots.parquet")
+    rows = duckdb.sql(f"SELECT DISTINCT page_id, run_id, website, category, attempt, kind, "
+                      f"page_number, url, status, fetched_at, html FROM '{path}'").fetchall()
+    targets = {(w, c): (first, limit, base) for w, c, first, limit, base in duckdb.sql(
+        f"SELECT website, category, first_page, max_pages, base_url FROM "
+        f"'{os.path.join(data_dir, 'crawl_targets.parquet')}'").fetchall()}
+    return rows, targets
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pages_until_stop_equals_a_python_walk(spark, folder):
+    data = os.path.join(data_root(), folder)
+    rows, targets = load(data)
+    attempts: dict = {}
+    for r in rows:
+        if r[5] == "results":
+            attempts.setdefault((r[1], r[2], r[3], r[4]), []).append(r)
+    want = set()
+    for (_, site, cat, _), caps in attempts.items():
+        first, limit, _ = targets[(site, cat)]
+        for c in sorted((c for c in caps if c[6] < first + limit),
+                        key=lambda c: (c[6], c[9], c[0])):
+            if c[8] != 200 or not page_facts(site, c[10])[0]:
+                break
+            want.add(c[0])
+    got = {r.page_id for r in pages.pages_until_stop(spark, data).collect()}
+    assert got == want and want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unvisited_links_equal_a_python_set_difference(spark, folder):
+    from pricelens.plans import crawl_jobs
+
+    data = os.path.join(data_root(), folder)
+    rows, targets = load(data)
+    found = set()
+    for r in rows:
+        if r[5] != "results" or r[8] != 200 or r[2] not in ("ebay", "reliancedigital"):
+            continue
+        if r[2] == "ebay":
+            links = page_facts("ebay", r[10])[1]
+        else:
+            doc = dom.parse(r[10] or "")
+            sel = dom.compile_selector(".pl__container > ul > li > div > a")
+            links = [targets[(r[2], r[3])][2] + e.attrs["href"].strip()
+                     for e in dom.select(doc, sel) if "href" in e.attrs]
+        found.update((r[2], r[3], link.strip()) for link in links)
+    visited_path = os.path.join(data, "visited_urls.parquet")
+    seen = {(w, c, u.strip()) for w, c, u in duckdb.sql(
+        f"SELECT website, category, url FROM '{visited_path}'").fetchall()}
+    want = found - seen
+    got = {tuple(r) for r in crawl_jobs.unvisited_links(spark, data).collect()}
+    assert got == want
