@@ -131,3 +131,80 @@ def test_unvisited_links_equal_a_python_set_difference(spark, folder):
     want = found - seen
     got = {tuple(r) for r in crawl_jobs.unvisited_links(spark, data).collect()}
     assert got == want
+
+
+def kept_links(rows, targets):
+    """Per crawl: links on result pages each attempt kept, with the page number."""
+    attempts: dict = {}
+    for r in rows:
+        if r[5] == "results":
+            attempts.setdefault((r[1], r[2], r[3], r[4]), []).append(r)
+    links: dict = {}
+    for (run, site, cat, _), caps in attempts.items():
+        first, limit, base = targets[(site, cat)]
+        for c in sorted((c for c in caps if c[6] < first + limit),
+                        key=lambda c: (c[6], c[9], c[0])):
+            if c[8] != 200 or not page_facts(site, c[10])[0]:
+                break
+            if site == "ebay":
+                found = page_facts("ebay", c[10])[1]
+            elif site == "reliancedigital":
+                doc = dom.parse(c[10] or "")
+                sel = dom.compile_selector(".pl__container > ul > li > div > a")
+                found = [base + e.attrs["href"].strip() for e in dom.select(doc, sel)
+                         if "href" in e.attrs]
+            else:
+                found = []
+            for link in found:
+                key = (run, site, cat, link)
+                links[key] = min(links.get(key, c[6]), c[6])
+    return links
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resume_crawl_equals_python(spark, folder):
+    from pricelens.plans import crawl_jobs
+
+    data = os.path.join(data_root(), folder)
+    rows, targets = load(data)
+    status = walk(data)
+    urls = {(w, c): (u, p, f) for w, c, u, p, f in duckdb.sql(
+        f"SELECT website, category, url, page_param, first_page FROM "
+        f"'{os.path.join(data, 'crawl_targets.parquet')}'").fetchall()}
+    ledger = {(r, w, c, u.strip()) for u, w, c, r in duckdb.sql(
+        f"SELECT url, website, category, run_id FROM "
+        f"'{os.path.join(data, 'visited_urls.parquet')}'").fetchall()}
+    captured = {(r[1], r[2], r[3], r[7]) for r in rows if r[5] == "product" and r[8] == 200}
+    want = set()
+    for (run, site, cat), (_, failed, failed_page, _) in status.items():
+        if not failed:
+            continue
+        url, param, first = urls[(site, cat)]
+        old = f"{param}{first}"
+        for n in range(failed_page, targets[(site, cat)][0] + targets[(site, cat)][1]):
+            want.add((run, site, cat, "results", url.replace(old, f"{param}{n}", 1), n))
+    for (run, site, cat, link), n in kept_links(rows, targets).items():
+        if status[(run, site, cat)][1] and (run, site, cat, link) not in captured \
+                and (run, site, cat, link) not in ledger:
+            want.add((run, site, cat, "product", link, n))
+    got = {tuple(r) for r in crawl_jobs.resume_crawl(spark, data).collect()}
+    assert got == want and want
+
+
+@pytest.mark.parametrize("site", ["ebay", "reliancedigital"])
+def test_product_crawl_jobs_equal_python(spark, site):
+    from pricelens.plans import crawl_jobs
+
+    data = os.path.join(data_root(), "sf0.01")
+    rows, targets = load(data)
+    linked = {(k[0], k[3]) for k in kept_links(rows, targets) if k[1] == site}
+    earliest: dict = {}
+    for r in rows:
+        if r[2] == site and r[5] == "product" and r[8] == 200:
+            key = (r[1], r[7])
+            if key not in earliest or (r[9], r[0]) < (earliest[key][9], earliest[key][0]):
+                earliest[key] = r
+    want = {(run, url): earliest[(run, url)][0] for run, url in linked if (run, url) in earliest}
+    got = {(r.run_id, r.url): r.page_id
+           for r in crawl_jobs.scrape_site(spark, data, site).collect()}
+    assert got == want and want
