@@ -8,6 +8,7 @@ import io
 import os
 
 import duckdb
+import pytest
 
 from pricelens.functions.text import NULL_TOKENS
 from pricelens.plans import files
@@ -176,3 +177,40 @@ def test_a_quoted_field_may_continue_into_the_next_chunk(spark):
     scanned = csv_files.typed_listing(csv_files.numbered_records(chunk_frame(spark, rows)))
     got = {r.record_no: (r.model, r.processor, r.n_fields) for r in scanned.collect()}
     assert got == {1: ("Pulse 12,\n 8GB", "P1", 10), 2: ("M", "P2", 3), 3: ("N", "P3", 10)}
+
+
+def test_clean_table_round_trip(spark, sf0001, scratch):
+    from pricelens.plans import cleaning
+
+    want = sorted(map(tuple, cleaning.clean_listings(spark, sf0001).collect()))
+    out = os.path.join(scratch, "clean")
+    assert sorted(map(tuple, files.sink_clean_overwrite(spark, sf0001, out).collect())) == want
+    for category in ("smartphones", "laptops", "tablets"):
+        got = files.scan_clean_category(spark, sf0001, category, clean_path=out).collect()
+        assert sorted(map(tuple, got)) == [r for r in want if r[8] == category]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_equals_python_checks(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    want = {}
+    for (path, no), rec in brute_force_records(data).items():
+        site, category = os.path.basename(path)[:-4].split("_", 1)
+        fields = [None if v in NULL_TOKENS else v for v in rec]
+        padded = (fields + [None] * 10)[:10]
+        date = padded[8]
+        try:
+            ok_date = date is not None and len(date) == 10 and bool(dt.date.fromisoformat(date))
+        except ValueError:
+            ok_date = False
+        if len(rec) != 10:
+            want[(path, no)] = "fields"
+        elif padded[6] != site or padded[7] != category:
+            want[(path, no)] = "file"
+        elif not ok_date:
+            want[(path, no)] = "date"
+        elif padded[9] not in ("discount", "no discount"):
+            want[(path, no)] = "promotion"
+    got = {(r.file_path, r.record_no): r.reason
+           for r in files.validate_raw_csv(spark, data).collect()}
+    assert got == want
