@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from pricelens.plans import pages
 from pricelens.streaming import ingest
@@ -22,7 +23,9 @@ def land(sf_dir: str, landing: str, parts: int, which) -> None:
                        os.path.join(landing, f"part-{i:03d}.parquet"))
 
 
-def test_ingest_restart_equals_batch_extraction(spark, sf001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_restart_equals_batch_extraction(spark, folder, scratch):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     paths = ingest.StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
