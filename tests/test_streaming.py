@@ -43,7 +43,9 @@ def test_ingest_restart_equals_batch_extraction(spark, folder, scratch):
     assert rows == sorted(map(tuple, want.collect()))
 
 
-def test_status_stream_restart_equals_batch_status(spark, sf001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_status_stream_restart_equals_batch_status(spark, folder, scratch):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     paths = ingest.StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
