@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import jaccard_join, quality_rules, substring_dedup, vector_dedup
+from pricelens.llm import jaccard_join, language_id, quality_rules, substring_dedup, vector_dedup, warc
 from pricelens.llm.bpe import BpeCodec
-from pricelens.session import materialize
+from pricelens.session import materialize, work_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,25 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts and the verdict by distribution divergence for every document."""
     return quality_rules.quality_verdicts(_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files into the session's shared folder and read them back."""
+    folder = work_path(spark, "warc")
+    warc.write_warc(_table(spark, data_dir, "pages"), folder, "2025-01-06T00:00:00Z")
+    return warc.read_warc(spark, folder, payloads=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _part(modulus: int):
+    """Remainder of the checksum that splits documents into training and held-out ones."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.train_language_model(docs.filter(_part(5) != 0))
+    return docs.select("doc_id", (_part(5) == 0).alias("held_out"),
+                       model.predict(F.col("text"), spark).alias("p")).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
