@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import jaccard_join, language_id, quality_rules, substring_dedup, vector_dedup, warc
+from pricelens.llm import (jaccard_join, language_id, mixing, quality_classifier, quality_rules,
+                           substring_dedup, toxicity, vector_dedup, warc)
 from pricelens.llm.bpe import BpeCodec
 from pricelens.session import materialize, work_path
 
+KEPT_QUALITY = 0.5
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -74,3 +77,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", (_part(5) == 0).alias("held_out"),
                        model.predict(F.col("text"), spark).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").filter(_part(3) != 1).select("doc_id", "toxic")
+    scores = toxicity.toxicity_scores(docs, docs.join(labels.dropDuplicates(["doc_id"]), "doc_id"))
+    return scores.select("doc_id", (_part(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by co-training, and whether it is kept."""
+    scores = quality_classifier.quality_scores(_table(spark, data_dir, "documents"),
+                                               _table(spark, data_dir, "labels"))
+    return scores.select("doc_id", "score", (F.col("score") >= KEPT_QUALITY).alias("kept"))
+
+
+def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to read every document so that languages get tempered token weights."""
+    docs = _table(spark, data_dir, "documents")
+    return mixing.mixing_rates(docs, docs)
