@@ -22,6 +22,8 @@ from pricelens.llm.words import gram_hashes, mix, split_words, text_slices
 from pricelens.session import materialize
 
 WINDOW = 13
+# So many adjacent symbols make up what windows pick: more are rarer by chance.
+ADJACENT = 4
 SLICE = 4 << 20
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 MESSAGE = "bucket int, known boolean, keys binary, ids binary, counts binary"
@@ -53,22 +55,25 @@ def recompress(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def window_symbols(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For every window start, the smallest settled name of three adjacent symbols inside.
+    """For every window start, the smallest settled name of four adjacent symbols inside.
 
     A window without one (long runs of a word) picks its own hash instead.
     """
     windows = gram_hashes(words, WINDOW)
     n = len(windows)
     names, starts, ends = recompress(words, first)
-    if not n or len(names) < 3:
+    last = ADJACENT - 1
+    if not n or len(names) <= last:
         return windows
-    triples = _named(_named(names[:-2], names[1:-1]), names[2:])
+    groups = names[:-last]
+    for k in range(1, ADJACENT):
+        groups = _named(groups, names[k:len(names) - last + k])
     # Symbols low[i]:high[i] lie, with a word to spare on each side, in window i.
-    low = np.cumsum(np.bincount(starts[:-2], minlength=n + 1))[:n]
-    high = np.cumsum(np.bincount(ends[2:], minlength=n + WINDOW))[WINDOW - 1:][:n]
+    low = np.cumsum(np.bincount(starts[:-last], minlength=n + 1))[:n]
+    high = np.cumsum(np.bincount(ends[last:], minlength=n + WINDOW))[WINDOW - 1:][:n]
     count = high - low
     chosen = windows.copy()
-    level, least = 1, triples
+    level, least = 1, groups
     while True:
         here = np.flatnonzero((count >= level) & (count < 2 * level))
         if len(here):
@@ -242,7 +247,8 @@ def shortened_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 hashes = gram_hashes(words.hashes, WINDOW)[at[shared]]
                 yield from _messages(hashes, ids[owner[shared]], bits, True)
 
-    suspects = materialize(docs.join(_shared(docs.mapInArrow(symbols, MESSAGE), False), "id"))
+    # Both passes over the suspects read the same shuffled texts.
+    suspects = docs.join(materialize(_shared(docs.mapInArrow(symbols, MESSAGE), False)), "id")
     repeats = _shared(suspects.mapInArrow(windows, MESSAGE), True)
     left = (suspects.select("id", "text").dropDuplicates(["id"]).join(repeats, "id")
             .select(F.col("id").alias(id_col), cut("text", "keys").alias("c")))
