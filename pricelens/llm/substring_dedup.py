@@ -24,7 +24,6 @@ from pricelens.session import materialize
 WINDOW = 13
 # So many adjacent symbols make up what windows pick: more are rarer by chance.
 ADJACENT = 4
-SLICE = 4 << 20
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 MESSAGE = "bucket int, known boolean, keys binary, ids binary, counts binary"
 
@@ -88,7 +87,7 @@ def _slices(batches: Iterator[pa.RecordBatch]):
     """(ids, window hashes, start flags, words) of document slices."""
     for batch in batches:
         ids = batch["id"].to_numpy(zero_copy_only=False)
-        for row, part in text_slices(batch["text"], SLICE):
+        for row, part in text_slices(batch["text"]):
             words = split_words(part)
             yield batch, row, ids[row:row + len(part)], words
 
@@ -222,7 +221,7 @@ def shortened_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     words. Rows with the same id count as one document; one of them is returned.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    bits = (16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, ids, words in _slices(batches):
