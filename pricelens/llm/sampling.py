@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PARTS = 64
+
 
 def unit_hash(key: Column) -> Column:
     """A repeatable pseudo-random number in [0, 1) for every key."""
@@ -18,7 +20,10 @@ def sample_per_group(rows: DataFrame, id_col: str, group_col: str, size: int) ->
     filter the scan, so texts are not shuffled.
     """
     narrow = rows.select(F.col(id_col).alias("i"), F.col(group_col).alias("g"))
-    order = Window.partitionBy("g").orderBy(unit_hash(F.col("i")), "i")
-    ids = [r[0] for r in narrow.withColumn("r", F.row_number().over(order))
-           .filter(F.col("r") <= size).select("i").collect()]
+    # A large group is first cut down in parts, so no task ranks all of it.
+    narrow = narrow.withColumn("part", F.pmod(F.xxhash64("i"), F.lit(PARTS)))
+    for keys in (["g", "part"], ["g"]):
+        order = Window.partitionBy(*keys).orderBy(unit_hash(F.col("i")), "i")
+        narrow = narrow.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= size)
+    ids = [r[0] for r in narrow.select("i").collect()]
     return rows.filter(F.col(id_col).isin(ids)) if ids else rows.limit(0)
