@@ -140,7 +140,7 @@ def parse(html: str) -> Document:
 def text_of(node) -> str:
     """Visible text of a node: all descendant text, scripts, styles and comments left out."""
     if isinstance(node, Text):
-        return node.data
+        return node.data if node.kind == TEXT else ""
     out: list[str] = []
     stack = [iter(node.children)]
     while stack:

@@ -45,7 +45,6 @@ EBAY_SPEC_BLOCKS = {
         "ux-labels-values ux-labels-values--inline col-6 ux-labels-values__column-last-row ux-labels-values--storageCapacity",
         "ux-labels-values ux-labels-values--inline col-6 ux-labels-values--hardDriveCapacity",
         "ux-labels-values ux-labels-values--inline col-6 ux-labels-values--ssdCapacity",
-        "ux-labels-values ux-labels-values--inline col-6 ux-labels-values__column-last-row ux-labels-values--storageCapacity",
         "ux-labels-values col-6 ux-labels-values--capacitéDeStockage",
         "ux-labels-values ux-labels-values--inline col-6 ux-labels-values__column-last-row ux-labels-values--speicherkapazität",
         "ux-labels-values ux-labels-values--inline col-6 ux-labels-values--capacitàDiMemorizzazione",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import join_small
+from pricelens.session import materialize
 from pricelens.sources.tables import task_count
 
 GROUP = ["category", "website"]
@@ -36,8 +37,9 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
     group = list(group)
     counted = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = counted.repartitionByRange(int(parts), *group, value) \
-        .withColumn("_part", F.spark_partition_id())
+    # Kept, because the partition numbers must be the same wherever they are used.
+    ranged = materialize(counted.repartitionByRange(int(parts), *group, value)
+                         .withColumn("_part", F.spark_partition_id()))
     blocks = ranged.groupBy(*group, "_part").agg(F.sum("_c").alias("_block"))
     before_block = Window.partitionBy(*group).orderBy("_part") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -70,38 +72,19 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
         F.max(F.when(F.col("q") == i, F.col("_v"))).alias(f"q{i}") for i in range(len(probs))])
 
 
-# Largest group whose exact quartiles are computed in one aggregation buffer.
-IN_MEMORY_QUANTILE_ROWS = 1_000_000
-
-
-def price_describe(clean: DataFrame, group: Sequence[str] = GROUP,
-                   in_memory_rows: int = IN_MEMORY_QUANTILE_ROWS) -> DataFrame:
+def price_describe(clean: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum per group.
 
     Quartiles are exact (linear interpolation between sorted prices at
-    ``p(n - 1)``). Groups of at most ``in_memory_rows`` rows use Spark's
-    ``percentile``, whose per-group buffer of distinct prices is then bounded
-    by that size; larger groups go through :func:`exact_quantiles`, which
-    spreads a group over many tasks. ``clean`` is read several times and
-    should be materialised.
+    ``p(n - 1)``) and come from :func:`exact_quantiles` for groups of any size.
+    ``clean`` is read twice and should be materialised.
     """
     group = list(group)
     moments = clean.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean"),
         F.stddev_samp("price").alias("std"), F.min("price").alias("min"),
         F.max("price").alias("max"))
-    in_memory = F.percentile("price", F.array(*[F.lit(p) for p in QUARTILES]))
-    large = moments.filter(F.col("n") > in_memory_rows).select(*group)
-    if large.isEmpty():
-        quartiles = clean.groupBy(*group).agg(in_memory.alias("_q")).select(
-            *group, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(QUARTILES))])
-    else:
-        small = join_small(clean, large, group, "left_anti")
-        quartiles = small.groupBy(*group).agg(in_memory.alias("_q")).select(
-            *group, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(QUARTILES))])
-        big = join_small(clean, large, group, "left_semi")
-        quartiles = quartiles.unionByName(exact_quantiles(big, group, "price", QUARTILES))
-    return moments.join(quartiles, group).select(
+    return moments.join(exact_quantiles(clean, group, "price", QUARTILES), group).select(
         *group, "n", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
         F.col("q2").alias("q75"), "max")
 

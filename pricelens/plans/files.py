@@ -19,7 +19,7 @@ from pricelens.sources import csv_files, sinks
 from pricelens.sources.schemas import CLEAN_LISTINGS, EXTRACTED_LISTINGS, LISTING_COLUMNS
 from pricelens.sources.tables import read_fx_rates, read_table
 
-CATEGORIES = ("smartphones", "laptops", "tablets")
+
 CSV_ORDER = ("written_at", "chunk_id", "rec_index")
 CLEAN_FILE_SCHEMA = T.StructType([f for f in CLEAN_LISTINGS.fields if f.name != "src_order"])
 
@@ -89,19 +89,12 @@ def scan_clean_category(spark: SparkSession, data_dir: str, category: str | None
     """One category of the clean table, read with partition pruning.
 
     Without ``clean_path`` the clean table is first written from the raw
-    listings. Without ``category`` every category is read on its own and the
-    results are stacked.
+    listings. Without ``category`` all categories of the table are read.
     """
     if clean_path is None:
         clean_path = work_path(spark, "clean")
         sinks.overwrite_categories(cleaning_jobs.clean_listings(spark, data_dir), clean_path)
-    if category is not None:
-        return sinks.read_clean(spark, clean_path, category)
-    parts = [sinks.read_clean(spark, clean_path, c) for c in CATEGORIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return sinks.read_clean(spark, clean_path, category)
 
 
 def sink_raw_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

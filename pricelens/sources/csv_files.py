@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,19 +39,22 @@ RECORD_SCHEMA = T.StructType([
 _ARROW_FIELDS = pa.list_(pa.string())
 # Chunks per block in the two-level record numbering.
 BLOCK = 1024
+# A carriage return that ends no line, and the noncharacter that stands for it while parsing.
+LONE_CR = re.compile(r"\r(?!\n)")
+CR_MARK = "\ufdd0"
 
 
 def split_records(body: str) -> list[list[str]]:
-    """CSV records of one chunk; blank lines are not records."""
-    reader = csv.reader(io.StringIO(body, newline=""), strict=False)
-    out = []
-    try:
-        for rec in reader:
-            if rec:
-                out.append(rec)
-    except csv.Error:
-        pass
-    return out
+    """CSV records of one text; blank lines are not records.
+
+    Fields may have any length. Records end at LF or CRLF; a lone CR is text.
+    """
+    csv.field_size_limit(sys.maxsize)
+    marked = LONE_CR.sub(CR_MARK, body)
+    reader = csv.reader(io.StringIO(marked, newline="\n"), strict=False)
+    if marked is body or CR_MARK not in marked:
+        return [rec for rec in reader if rec]
+    return [[field.replace(CR_MARK, "\r") for field in rec] for rec in reader if rec]
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,15 +84,15 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def chunk_records(chunks: DataFrame) -> DataFrame:
     """Every CSV record of every file, copies of a chunk removed.
 
-    When no chunk holds an odd number of quotes (the usual case, checked
-    first), every chunk is parsed where it is read. Otherwise chunks that are
+    When every chunk ends with a line end outside quotes (the usual case,
+    checked first), every chunk is parsed where it is read. Otherwise chunks that are
     a segment by themselves still are; the rare chunks of a longer segment are
     brought together,
     joined in ``chunk_no`` order and parsed as one text, their records
     belonging to the segment's first chunk.
     """
     ship_library()
-    if chunks.filter(_odd_quotes() == 1).isEmpty():
+    if chunks.filter((_odd_quotes() == 1) | ~F.endswith("body", F.lit("\n"))).isEmpty():
         parts = spread(chunks)
         return parts.mapInArrow(_parse_batches, RECORD_SCHEMA) \
             .dropDuplicates(["chunk_id", "rec_index"])
@@ -146,18 +151,21 @@ def chunk_segments(chunks: DataFrame) -> DataFrame:
     """Where each chunk's records start: ``(chunk_id, segment_no, alone)``.
 
     A chunk that ends inside a quoted field (an odd number of quote
-    characters so far) continues into the next chunk, so they form one
-    segment, numbered by its first chunk. ``alone`` marks the usual case of a
+    characters so far) or without a line end continues into the next chunk, so
+    they form one segment, numbered by its first chunk. ``alone`` marks the usual case of a
     chunk that is a segment by itself.
     """
-    meta = chunks.select("chunk_id", "file_path", "chunk_no", _odd_quotes().alias("odd")) \
-        .dropDuplicates(["chunk_id"])
+    meta = chunks.select("chunk_id", "file_path", "chunk_no", _odd_quotes().alias("odd"),
+                         (~F.endswith("body", F.lit("\n"))).alias("cut")).distinct()
+    cut_before = meta.filter("cut").select("file_path", (F.col("chunk_no") + 1).alias("chunk_no"),
+                                           F.lit(True).alias("cut_before")).distinct()
     meta = prefix_over_chunks(meta, "odd", "odd_before")
-    meta = meta.withColumn("starts", (F.col("odd_before") % 2) == 0)
+    meta = meta.join(cut_before, ["file_path", "chunk_no"], "left")
+    meta = meta.withColumn("starts", ((F.col("odd_before") % 2) == 0) & F.col("cut_before").isNull())
     meta = meta.withColumn("_start_no", F.when(F.col("starts"), F.col("chunk_no")))
     meta = prefix_over_chunks(meta, "_start_no", "_last_start", how=F.max)
     segment = F.when(F.col("starts"), F.col("chunk_no")).otherwise(F.col("_last_start"))
-    ends_open = ((F.col("odd_before") + F.col("odd")) % 2) == 1
+    ends_open = (((F.col("odd_before") + F.col("odd")) % 2) == 1) | F.col("cut")
     return meta.select("chunk_id", segment.alias("segment_no"),
                        (F.col("starts") & ~ends_open).alias("alone"))
 

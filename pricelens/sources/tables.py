@@ -56,12 +56,9 @@ def read_fx_rates(spark: SparkSession, data_dir: str) -> list[tuple[str, float]]
     """Currency markers and rates in priority order.
 
     The rate table is configuration (one row per currency), so it is read to
-    the driver and compiled into a ``when`` chain; its size is checked.
+    the driver and compiled into a ``when`` chain.
     """
-    rows = (read_table(spark, data_dir, "fx_rates")
-            .orderBy("priority").limit(1001).collect())
-    if len(rows) > 1000:
-        raise ValueError("fx_rates holds more than 1000 markers; it is configuration, not data")
+    rows = read_table(spark, data_dir, "fx_rates").orderBy("priority").collect()
     return [(r["marker"], float(r["usd_rate"])) for r in rows]
 
 

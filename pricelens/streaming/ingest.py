@@ -24,7 +24,7 @@ from pricelens.operators import crawl, extract
 from pricelens.operators.sites import PROFILES
 from pricelens.session import work_path
 from pricelens.sources.schemas import PAGE_SNAPSHOTS
-from pricelens.sources.tables import read_targets
+from pricelens.sources.tables import read_targets, table_path
 
 LISTING_PAGES = ("ebay:product", "flipkart:results", "reliancedigital:product")
 STATUS_PAGES = ("ebay:results", "flipkart:results", "reliancedigital:results")
@@ -121,12 +121,23 @@ def read_status(spark: SparkSession, output: str) -> DataFrame:
                     "site_ok"))
 
 
+def capture_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the captured pages, stored as one file or as a folder of parts."""
+    table = table_path(data_dir, "page_snapshots")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return table, "*.parquet"
+    return data_dir, "page_snapshots.parquet"
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None
                        ) -> DataFrame:
     """Stream the captured pages of ``data_dir`` into raw listings and return the result."""
     root = work_path(spark, "ingest")
     paths = paths or StreamPaths(f"{root}/listings", f"{root}/checkpoint")
-    ingest_listings(spark, data_dir, paths, file_glob="page_snapshots.parquet")
+    landing, files = capture_files(spark, data_dir)
+    ingest_listings(spark, landing, paths, file_glob=files)
     return read_ingested(spark, paths.output)
 
 
@@ -135,6 +146,6 @@ def stream_crawl_status(spark: SparkSession, data_dir: str, paths: StreamPaths |
     """Stream the captured pages of ``data_dir`` into crawl status and return the result."""
     root = work_path(spark, "crawl-status-stream")
     paths = paths or StreamPaths(f"{root}/out", f"{root}/checkpoint")
-    track_status(spark, data_dir, paths, read_targets(spark, data_dir),
-                 file_glob="page_snapshots.parquet")
+    landing, files = capture_files(spark, data_dir)
+    track_status(spark, landing, paths, read_targets(spark, data_dir), file_glob=files)
     return read_status(spark, paths.output)

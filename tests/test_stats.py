@@ -160,10 +160,16 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
         assert np.allclose(have, want, rtol=1e-12, atol=1e-9), (g, have, want)
 
 
-def test_describe_large_group_path_matches_in_memory_path(spark):
-    prices = [float((i * 7919) % 1013) / 4 for i in range(3000)]
+def test_quartiles_do_not_depend_on_reused_shuffles(spark):
+    import numpy as np
+
+    prices = [float((i * 7919) % 100_003) / 4 for i in range(60_000)]
     df = clean_rows(spark, prices).unionByName(clean_rows(spark, [1, 2, 3], "flipkart",
-                                                          start=5000))
-    a = sorted(map(tuple, stats.price_describe(df).collect()))
-    b = sorted(map(tuple, stats.price_describe(df, in_memory_rows=100).collect()))
-    assert len(a) == 2 and a == b
+                                                          start=100_000))
+    want = np.quantile(np.array(prices), [0.25, 0.5, 0.75])
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        rows = {r.website: r for r in stats.price_describe(df).collect()}
+        large = next(r for site, r in rows.items() if site != "flipkart")
+        assert np.allclose([large.q25, large.q50, large.q75], want) and rows["flipkart"].q50 == 2
+    spark.conf.unset("spark.sql.exchange.reuse")
