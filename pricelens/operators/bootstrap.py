@@ -1,21 +1,22 @@
 """Bootstrap confidence interval of a group's mean price.
 
 A resample drawn with replacement is approximated by the Poisson bootstrap:
-every row gets, in every replicate, an independent Poisson(1) weight. The
-weight is a pure function of ``(row key, replicate, seed)`` (a splitmix64 hash
-turned into a Poisson draw), so the result does not depend on partitioning and
-a rerun gives the same values.
-
-Work is spread without putting a whole group in one task: each group is split
-into ``ceil(n / rows_per_split)`` salted splits, every split is summed in an
-Arrow task into one array of per-replicate weighted sums (exact integer
-cents), and the few split arrays of a group are added element-wise in Spark.
-The interval is then read from the sorted replicate means.
+every row gets, in every replicate, an independent Poisson(1) weight. Rows of
+equal price are interchangeable, and the weights of ``c`` of them add up to a
+Poisson(c) draw, so rows are first counted per price and one weight is drawn
+per distinct price and replicate. Draws are seeded by group and price: neither
+partitioning nor a rerun changes the result.
+
+A group's prices are cut into splits of bounded size, each split is summed in
+one Arrow task, and the few split sums of a group are added element-wise.
+Sums are whole cents held in doubles: exact up to 2**53 cents, and merely
+rounded beyond that, so a single absurd price cannot stop a job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -24,158 +25,97 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators.joins import join_small
-from pricelens.session import materialize, ship_library
+from pricelens.session import ship_library
 from pricelens.sources.tables import task_count
 
 DEFAULT_REPLICATES = 1000
 DEFAULT_SEED = 20250106
-# Rows summed by one task per group split; bounds int64 sums for prices below 1e8 dollars.
-DEFAULT_ROWS_PER_SPLIT = 2_000_000
-_CHUNK = 2048
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# Distinct prices summed by one task per group split.
+DEFAULT_PRICES_PER_SPLIT = 10_000
 
 
-def _poisson1_cdf(kmax: int = 24) -> np.ndarray:
-    p, acc, out = np.exp(-1.0), 0.0, []
-    for k in range(kmax):
-        acc += p
-        out.append(acc)
-        p /= (k + 1)
-    out[-1] = 1.0
-    return np.array(out)
-
-
-_CDF = _poisson1_cdf()
-
-
-def _mix(z: np.ndarray) -> np.ndarray:
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
-
-
-def poisson_weights(keys: np.ndarray, replicates: int, seed: int) -> np.ndarray:
-    """Matrix ``len(keys) x replicates`` of Poisson(1) weights, a pure function of its inputs."""
-    with np.errstate(over="ignore"):
-        k = _mix(keys.astype(np.int64).view(np.uint64) * _GOLDEN + np.uint64(seed))
-        b = np.arange(1, replicates + 1, dtype=np.uint64) * _GOLDEN
-        u = (_mix(k[:, None] ^ b[None, :]) >> np.uint64(11)).astype(np.float64) * (2.0 ** -53)
-    return np.searchsorted(_CDF, u, side="right").astype(np.int64)
+def poisson_weights(key: int, count: int, replicates: int, seed: int) -> np.ndarray:
+    """Summed weights of ``count`` equal rows in every replicate, a pure function of its inputs."""
+    stream = np.random.Philox(key=np.array([key, seed], np.int64).view(np.uint64))
+    return np.random.Generator(stream).poisson(count, replicates).astype(np.float64)
 
 
 def _split_sums(group: Sequence[str], replicates: int, seed: int):
-    cols = list(group) + ["_split", "_splits"]
+    cols = list(group) + ["_split"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict[tuple, list] = {}
-        types = None
+        sums: dict[tuple, np.ndarray] = {}
+        schema = None
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            types = types or {c: batch.schema.field(c).type for c in cols}
-            pdf = batch.to_pandas()
-            for key, idx in pdf.groupby(cols, sort=False, dropna=False).indices.items():
-                key = key if isinstance(key, tuple) else (key,)
-                keys = pdf["_key"].to_numpy(np.int64)[idx]
-                cents = pdf["_cents"].to_numpy(np.int64)[idx]
-                s, w = acc.setdefault(key, [np.zeros(replicates, np.int64),
-                                            np.zeros(replicates, np.int64)])
-                for lo in range(0, len(idx), _CHUNK):
-                    wt = poisson_weights(keys[lo:lo + _CHUNK], replicates, seed)
-                    s += cents[lo:lo + _CHUNK] @ wt
-                    w += wt.sum(axis=0)
-        if not acc:
-            return
-        keys = list(acc)
-        out = {c: [k[i] for k in keys] for i, c in enumerate(cols)}
-        offsets = pa.array(np.arange(0, (len(keys) + 1) * replicates, replicates, dtype=np.int32))
-        s_vals = pa.array(np.concatenate([acc[k][0] for k in keys]))
-        w_vals = pa.array(np.concatenate([acc[k][1] for k in keys]))
-        arrays = [pa.array(out[c], type=types[c]) for c in cols]
-        arrays += [pa.ListArray.from_arrays(offsets, s_vals),
-                   pa.ListArray.from_arrays(offsets, w_vals)]
-        yield pa.RecordBatch.from_arrays(arrays, names=cols + ["s", "w"])
+            schema = batch.schema
+            names = zip(*[batch.column(c).to_pylist() for c in cols])
+            rows = zip(names, batch.column("_key").to_pylist(), batch.column("_count").to_pylist(),
+                       batch.column("_cents").to_pylist())
+            for name, key, count, cents in rows:
+                total = sums.setdefault(name, np.zeros((2, replicates)))
+                weights = poisson_weights(key, count, replicates, seed)
+                total[0] += cents * weights
+                total[1] += weights
+        if sums:
+            arrays = [pa.array([name[i] for name in sums], type=schema.field(c).type)
+                      for i, c in enumerate(cols)]
+            arrays += [pa.array([total[i] for total in sums.values()], pa.list_(pa.float64()))
+                       for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(arrays, names=cols + ["s", "w"])
 
     return run
 
 
-def split_size(stats: DataFrame, min_rows: int, max_rows: int) -> int:
-    """Rows per split: enough splits for every core, never below ``min_rows``."""
-    total = stats.agg(F.sum("n")).first()[0] or 0
-    cores = stats.sparkSession.sparkContext.defaultParallelism
-    return int(min(max_rows, max(min_rows, -(-total // (cores * 4)))))
-
-
 def bootstrap_mean_ci(clean: DataFrame, group: Sequence[str], replicates: int = DEFAULT_REPLICATES,
                       level: float = 0.95, seed: int = DEFAULT_SEED,
-                      rows_per_split: int | None = None, key: str = "src_order") -> DataFrame:
+                      prices_per_split: int = DEFAULT_PRICES_PER_SPLIT) -> DataFrame:
     """Per group: ``n``, ``mean`` and the bootstrap interval ``ci_low``, ``ci_high``.
 
-    ``key`` must identify a row. Each group is cut into splits of about
-    ``rows_per_split`` rows (by default sized so every core gets work); each
-    split's replicate sums come from one Arrow task; the sums of a replicate
-    are added over the splits as exact decimals, and the interval is the
-    2.5th and 97.5th percentiles of the replicate means (at most
-    ``replicates`` values per group). Groups of one row get a null interval;
-    the interval is kept inside ``[min, max]`` and around the mean.
+    The interval is the mean plus and minus the normal quantile of ``level``
+    times the standard deviation of the replicate means, kept inside the
+    group's minimum and maximum. Groups of one row get a null interval.
+    ``clean`` is read twice and should be materialised.
     """
     group = list(group)
-    stats = clean.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean"),
-        F.min("price").alias("_min"), F.max("price").alias("_max"))
-    size = rows_per_split or split_size(stats, 10_000, DEFAULT_ROWS_PER_SPLIT)
-    splits = stats.select(*group, F.ceil(F.col("n") / F.lit(size)).cast("long")
-                          .alias("_splits"))
-    rows = join_small(
-        clean.select(*group, F.col(key).cast("long").alias("_key"),
-                     F.round(F.col("price") * 100).cast("long").alias("_cents")),
-        splits, group)
-    rows = (rows.withColumn("_split", F.pmod(F.xxhash64("_key"), F.col("_splits")))
-            .repartition(task_count(clean.sparkSession), *group, "_split"))
-    out_schema = T.StructType(
+    counted = clean.groupBy(*group, "price").agg(F.count(F.lit(1)).alias("_count"))
+    stats = counted.groupBy(*group).agg(
+        F.sum("_count").alias("n"),
+        (F.sum(F.col("price") * F.col("_count")) / F.sum("_count")).alias("mean"),
+        F.min("price").alias("_min"), F.max("price").alias("_max"),
+        F.ceil(F.count(F.lit(1)) / F.lit(prices_per_split)).cast("long").alias("_splits"))
+    rows = join_small(counted, stats.select(*group, "_splits"), group).select(
+        *group, F.xxhash64(*group, "price").alias("_key"), "_count",
+        F.round(F.col("price") * 100).alias("_cents"), "_splits")
+    rows = (rows.withColumn("_split", F.pmod("_key", "_splits")).drop("_splits")
+            .repartition(task_count(clean.sparkSession), *group, "_split")
+            .sortWithinPartitions("_key"))
+    sums_schema = T.StructType(
         [clean.schema[c] for c in group]
-        + [T.StructField("_split", T.LongType()), T.StructField("_splits", T.LongType()),
-           T.StructField("s", T.ArrayType(T.LongType())),
-           T.StructField("w", T.ArrayType(T.LongType()))])
+        + [T.StructField("_split", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType())),
+           T.StructField("w", T.ArrayType(T.DoubleType()))])
     ship_library()
-    # The split sums are small (one pair of arrays per split) and read by both
-    # interval paths below; materialise them so the Python stage runs once.
-    parts = materialize(rows.mapInArrow(_split_sums(group, replicates, seed), out_schema))
-    tail = (1.0 - level) / 2.0
-    # Groups held by one split: the interval comes straight from its sums.
-    whole = parts.filter(F.col("_splits") == 1).select(*group, F.expr(
-        "array_sort(filter(zip_with(s, w, (s, w) -> "
-        "CASE WHEN w > 0 THEN cast(s AS double) / w / 100 END), m -> m IS NOT NULL))")
-        .alias("_m"))
-    whole = whole.select(*group, _quantile_sorted("_m", tail).alias("_lo"),
-                         _quantile_sorted("_m", 1.0 - tail).alias("_hi"))
-    # Larger groups: add each replicate's sums over the splits.
-    per_replicate = parts.filter(F.col("_splits") > 1).select(
-        *group, F.posexplode(F.arrays_zip("s", "w")).alias("b", "sw"))
-    sums = per_replicate.groupBy(*group, "b").agg(
-        F.sum(F.col("sw.s").cast("decimal(38,0)")).alias("_s"),
-        F.sum(F.col("sw.w").cast("decimal(38,0)")).alias("_w"))
-    means = sums.filter(F.col("_w") > 0).select(
-        *group, (F.col("_s").cast("double") / F.col("_w").cast("double") / 100).alias("_m"))
-    split = means.groupBy(*group).agg(
-        F.percentile("_m", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_p")).select(
-        *group, F.col("_p")[0].alias("_lo"), F.col("_p")[1].alias("_hi"))
-    joined = stats.join(whole.unionByName(split), group, "left")
+    parts = rows.mapInArrow(_split_sums(group, replicates, seed), sums_schema)
+    # Splits are added in a fixed order, so rounding is the same in every run.
+    deviation = (
+        parts.groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct("_split", "s", "w"))).alias("_parts"))
+        .select(*group, _added("s").alias("s"), _added("w").alias("w"))
+        .select(*group, F.expr("filter(zip_with(s, w, (s, w) -> if(w > 0, s / w / 100, null)), "
+                               "m -> m IS NOT NULL)").alias("_m"))
+        .select(*group, "_m", F.expr("aggregate(_m, 0D, (a, m) -> a + m / size(_m))")
+                .alias("_centre"))
+        .select(*group, F.expr("sqrt(aggregate(_m, 0D, (a, m) -> a + pow(m - _centre, 2) "
+                               "/ greatest(size(_m) - 1, 1)))").alias("_sd")))
+    half = F.lit(NormalDist().inv_cdf(0.5 + level / 2)) * F.col("_sd")
+    mean = F.least(F.greatest("mean", "_min"), F.col("_max"))
     has_ci = F.col("n") >= 2
-    low = F.least(F.greatest(F.col("_lo"), F.col("_min")), F.col("mean"))
-    high = F.greatest(F.least(F.col("_hi"), F.col("_max")), F.col("mean"))
-    return joined.select(*group, "n", "mean", F.when(has_ci, low).alias("ci_low"),
-                         F.when(has_ci, high).alias("ci_high"))
-
-
-def _quantile_sorted(arr: str, p: float):
-    """Linear-interpolation quantile of a sorted array column (null when empty)."""
-    m = f"size({arr})"
-    pos = f"({p} * ({m} - 1))"
-    i = f"cast(floor({pos}) as int)"
-    j = f"cast(ceil({pos}) as int)"
-    lo = f"element_at({arr}, {i} + 1)"
-    hi = f"element_at({arr}, {j} + 1)"
-    # The same arithmetic as Spark's percentile, so both paths agree to the bit.
-    return F.expr(f"CASE WHEN {m} = 0 THEN NULL WHEN {i} = {j} THEN {lo} "
-                  f"ELSE ({j} - {pos}) * {lo} + ({pos} - {i}) * {hi} END")
+    return (stats.withColumn("mean", mean).join(deviation, group)
+            .select(*group, "n", "mean",
+                    F.when(has_ci, F.greatest(F.col("mean") - half, "_min")).alias("ci_low"),
+                    F.when(has_ci, F.least(F.col("mean") + half, "_max")).alias("ci_high")))
+
+
+def _added(field: str):
+    """Element-wise sum of one array field over the collected splits."""
+    return F.expr(f"aggregate(slice(_parts, 2, size(_parts)), _parts[0].{field}, "
+                  f"(a, p) -> zip_with(a, p.{field}, (x, y) -> x + y))")

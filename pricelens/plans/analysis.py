@@ -16,9 +16,14 @@ from pricelens.session import materialize
 TREND = ["category", "website", "scraping_date"]
 
 
+def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups and prices of the clean listings, kept for statistics that read them repeatedly."""
+    return materialize(clean_listings(spark, data_dir).select(*TREND, "price"))
+
+
 def price_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of clean prices per category and website."""
-    return stats.price_describe(materialize(clean_listings(spark, data_dir)))
+    return stats.price_describe(_prices(spark, data_dir))
 
 
 def price_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +43,22 @@ def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean prices counted in 30 equal bins shared by the websites of a category."""
-    return stats.price_histogram(materialize(clean_listings(spark, data_dir)))
+    return stats.price_histogram(_prices(spark, data_dir))
 
 
 def price_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian density curves of clean prices, scaled to the histogram."""
-    return stats.price_kde(materialize(clean_listings(spark, data_dir)))
+    return stats.price_kde(_prices(spark, data_dir))
 
 
 def avg_price_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean clean price per category and website with a 95% bootstrap interval."""
-    return bootstrap.bootstrap_mean_ci(materialize(clean_listings(spark, data_dir)),
-                                       stats.GROUP)
+    return bootstrap.bootstrap_mean_ci(_prices(spark, data_dir), stats.GROUP)
 
 
 def price_trend_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean clean price per category and website with a 95% bootstrap band."""
-    return bootstrap.bootstrap_mean_ci(materialize(clean_listings(spark, data_dir)), TREND)
+    return bootstrap.bootstrap_mean_ci(_prices(spark, data_dir), TREND)
 
 
 def analyse_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def analyse_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     start, curve point, or nothing; ``label`` names the statistic, bin, point
     or day; ``value`` is the plotted number.
     """
-    clean = materialize(clean_listings(spark, data_dir))
+    clean = _prices(spark, data_dir)
     described = stats.price_describe(clean)
     summary = described.select(
         "category", "website", F.lit("summary").alias("section"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,24 +108,35 @@ def test_bootstrap_rerun_and_partitioning_give_same_values(spark):
     df = clean_rows(spark, prices)
     one = bootstrap.bootstrap_mean_ci(df, ["category", "website"]).first()
     two = bootstrap.bootstrap_mean_ci(df.repartition(7), ["category", "website"],
-                                      rows_per_split=500).first()
+                                      prices_per_split=100).first()
     assert (one.ci_low, one.ci_high) == (two.ci_low, two.ci_high)
 
 
-def test_poisson_weights_have_unit_mean():
+def test_summed_weights_follow_a_poisson_law():
     import numpy as np
 
-    w = bootstrap.poisson_weights(np.arange(20000, dtype=np.int64), 50, 1)
-    assert abs(w.mean() - 1.0) < 0.01 and abs(w.var() - 1.0) < 0.02
+    for count in (1, 40):
+        w = np.stack([bootstrap.poisson_weights(key, count, 50, 1) for key in range(-9000, 9000)])
+        assert abs(w.mean() / count - 1.0) < 0.01 and abs(w.var() / count - 1.0) < 0.02
+
+
+def test_an_absurd_price_does_not_stop_the_bootstrap(spark):
+    out = _ci(spark, {"a": [2e17, 5.0, 7.0], "b": [1.0, 2.0]})
+    assert 5.0 <= out["a"].ci_low <= out["a"].mean <= out["a"].ci_high <= 2e17
+    assert 1.0 <= out["b"].ci_low <= out["b"].ci_high <= 2.0
 
 
 @pytest.mark.parametrize("job", ["avg_price_ci", "price_trend_ci"])
-def test_bootstrap_laws_on_clean_listings(spark, sf001, job):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_bootstrap_laws_on_clean_listings(spark, folder, job):
     from pricelens.plans import analysis, cleaning
+    from tests.conftest import data_root
+
+    data = os.path.join(data_root(), folder)
 
     keys = ["category", "website"] + (["scraping_date"] if job == "price_trend_ci" else [])
-    got = getattr(analysis, job)(spark, sf001)
-    clean = cleaning.clean_listings(spark, sf001)
+    got = getattr(analysis, job)(spark, data)
+    clean = cleaning.clean_listings(spark, data)
     facts = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n2"),
                                      F.stddev_samp("price").alias("s"),
                                      F.min("price").alias("lo"), F.max("price").alias("hi"))
@@ -136,9 +148,10 @@ def test_bootstrap_laws_on_clean_listings(spark, sf001, job):
             continue
         assert r.lo <= r.ci_low <= r.mean <= r.ci_high <= r.hi
         if r.n >= 50:
+            # Minimum and maximum win where the normal interval leaves them.
             se = r.s / math.sqrt(r.n)
-            assert abs(r.ci_low - (r.mean - 1.96 * se)) <= 0.4 * se
-            assert abs(r.ci_high - (r.mean + 1.96 * se)) <= 0.4 * se
+            assert abs(r.ci_low - max(r.mean - 1.96 * se, r.lo)) <= 0.4 * se
+            assert abs(r.ci_high - min(r.mean + 1.96 * se, r.hi)) <= 0.4 * se
 
 
 def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
