@@ -269,6 +269,55 @@ DEDUP_PAGE_CAPTURES_SQL = """SELECT website, category, run_id, url,
   count(DISTINCT page_id) AS captures
 FROM page_snapshots WHERE status = 200 GROUP BY website, category, run_id, url"""
 
+_PRODUCT = "category, brand, model, processor, ram, storage"
+_NAMED_CTE = f"""{_CLEAN_CTE},
+named AS (SELECT * FROM clean WHERE model NOT IN ('nan', ''))"""
+
+CROSS_SITE_PRICE_GAP_SQL = f"""{_NAMED_CTE},
+site AS (SELECT {_PRODUCT}, website, min(price) AS price FROM named GROUP BY ALL)
+SELECT {_PRODUCT}, count(*) AS sites, map(list(website ORDER BY website),
+  list(price ORDER BY website)) AS prices, first(website ORDER BY price, website) AS cheapest_site,
+  CASE WHEN count(*) > 1 THEN round(max(price) - min(price), 2) END AS gap
+FROM site GROUP BY {_PRODUCT}"""
+
+PRICE_CHANGE_ALERTS_SQL = f"""{_NAMED_CTE},
+daily AS (SELECT website, {_PRODUCT}, scraping_date, min(price) AS price FROM named GROUP BY ALL),
+moved AS (SELECT *, lag(scraping_date) OVER w AS previous_date, lag(price) OVER w AS previous_price
+  FROM daily WINDOW w AS (PARTITION BY website, {_PRODUCT} ORDER BY scraping_date))
+SELECT *, CASE WHEN previous_price <> 0 THEN price / previous_price - 1 END AS change FROM moved
+WHERE abs(CAST(price AS DECIMAL(18,2)) - CAST(previous_price AS DECIMAL(18,2))) * 10
+  > CAST(previous_price AS DECIMAL(18,2))"""
+
+BEST_DEALS_BY_SITE_SQL = f"""{_NAMED_CTE},
+site AS (SELECT {_PRODUCT}, scraping_date, website, min(price) AS price FROM named GROUP BY ALL),
+compared AS (SELECT *, price - min(price) OVER w AS excess, count(*) OVER w AS sites FROM site
+  WINDOW w AS (PARTITION BY {_PRODUCT}, scraping_date))
+SELECT category, website, count(*) AS compared, count_if(excess = 0) AS wins,
+  count_if(excess = 0) / count(*) AS win_share,
+  median(excess) FILTER (excess > 0) AS median_excess
+FROM compared WHERE sites > 1 GROUP BY category, website"""
+
+PROMOTION_SAVINGS_SQL = f"""{_CLEAN_CTE},
+product AS (SELECT website, {_PRODUCT}, count(*) AS listings,
+    count_if(promotion = 'discount') AS promoted,
+    avg(price) FILTER (promotion = 'discount')
+      / nullif(avg(price) FILTER (promotion IS DISTINCT FROM 'discount'), 0) AS ratio
+  FROM clean GROUP BY ALL)
+SELECT category, website, CAST(sum(listings) AS BIGINT) AS listings,
+  CAST(sum(promoted) AS BIGINT) AS promoted,
+  count(ratio) FILTER (model NOT IN ('nan', '')) AS products,
+  median(ratio) FILTER (model NOT IN ('nan', '')) AS median_ratio
+FROM product GROUP BY category, website"""
+
+SUSPECT_PRICES_SQL = f"""{_NAMED_CTE},
+judged AS (SELECT *, median(price) OVER w AS median, count(*) OVER w AS listings FROM named
+  WINDOW w AS (PARTITION BY {_PRODUCT})),
+texts AS (SELECT DISTINCT src_order, price AS raw_price FROM raw_listings)
+SELECT src_order, website, {_PRODUCT}, scraping_date, price, raw_price, median
+FROM judged JOIN texts USING (src_order)
+WHERE listings >= 5 AND (CAST(price AS DECIMAL(18,3)) > 3 * CAST(median AS DECIMAL(18,3))
+  OR 3 * CAST(price AS DECIMAL(18,3)) < CAST(median AS DECIMAL(18,3)))"""
+
 ORACLES: dict[str, str] = {
     "apply_null_tokens": APPLY_NULL_TOKENS_SQL,
     "parse_capacity": PARSE_CAPACITY_SQL,
@@ -294,4 +343,9 @@ ORACLES: dict[str, str] = {
     "page_frontier": PAGE_FRONTIER_SQL,
     "visited_ledger": VISITED_LEDGER_SQL,
     "dedup_page_captures": DEDUP_PAGE_CAPTURES_SQL,
+    "cross_site_price_gap": CROSS_SITE_PRICE_GAP_SQL,
+    "price_change_alerts": PRICE_CHANGE_ALERTS_SQL,
+    "best_deals_by_site": BEST_DEALS_BY_SITE_SQL,
+    "promotion_savings": PROMOTION_SAVINGS_SQL,
+    "suspect_prices": SUSPECT_PRICES_SQL,
 }

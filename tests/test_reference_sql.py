@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricelens.plans import analysis, cleaning, crawl_jobs, pages
+from pricelens.plans import analysis, cleaning, comparison, crawl_jobs, pages
 from pricelens.plans.reference_sql import ORACLES
 from tests.compare import assert_same_rows, duck
 
@@ -33,6 +33,11 @@ JOBS = {
     "page_frontier": (pages.page_frontier, ["target_id", "page_number"]),
     "visited_ledger": (crawl_jobs.visited_ledger, ["run_id", "website", "category", "url"]),
     "dedup_page_captures": (pages.dedup_page_captures, ["website", "category", "run_id", "url"]),
+    "cross_site_price_gap": (comparison.cross_site_price_gap, comparison.ops.PRODUCT),
+    "price_change_alerts": (comparison.price_change_alerts, cleaning.ops.PRODUCT_DAY_KEY),
+    "best_deals_by_site": (comparison.best_deals_by_site, ["category", "website"]),
+    "promotion_savings": (comparison.promotion_savings, ["category", "website"]),
+    "suspect_prices": (comparison.suspect_prices, ["src_order"]),
 }
 
 
