@@ -140,6 +140,19 @@ def crawl_status(parsed: DataFrame, targets: DataFrame) -> DataFrame:
         "run_id", "website", "category", "final_attempt", "failed", "failed_page", "site_ok")
 
 
+def status_of_every_target(status: DataFrame, parsed: DataFrame, targets: DataFrame) -> DataFrame:
+    """``status`` plus a row for each target that a crawl of its site left without captures.
+
+    Such a row has no final attempt and no verdict (``failed`` is null).
+    """
+    runs = parsed.select("run_id", "website").distinct()
+    every = runs.join(targets.select("website", "category").distinct(), "website")
+    sites = status.select("run_id", "website", "site_ok").distinct()
+    facts = status.select(*CRAWL, "final_attempt", "failed", "failed_page")
+    return (every.join(facts, CRAWL, "full").join(sites, ["run_id", "website"], "left")
+            .select(*status.columns))
+
+
 def visited_ledger(visited: DataFrame) -> DataFrame:
     """The visited-URL ledger: one row per crawl, site, category and stripped URL."""
     return visited.select("run_id", "website", "category", strip("url").alias("url")) \

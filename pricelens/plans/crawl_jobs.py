@@ -4,11 +4,13 @@ A crawl run here is re-aimed from fetching to bookkeeping over captured pages:
 which result pages a crawl walked, which product pages it parsed into
 listings, which categories failed, and what the visited-URL ledger holds.
 Each run writes its listings (appended, partitioned by website and category),
-its crawl status and a new ledger version under one output folder.
+its crawl status and a new ledger version under one output folder. Running a
+job again on the same folder appends only listings that it lacks.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +22,8 @@ from pricelens.plans.pages import parsed_pages, extracted_listings
 from pricelens.session import materialize, work_path
 from pricelens.sources import sinks, tables
 
+log = logging.getLogger(__name__)
+
 SITE_PAGES = {
     "ebay": ("ebay:results", "ebay:product"),
     "flipkart": ("flipkart:results",),
@@ -74,20 +78,18 @@ def resume_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class CrawlOutput:
-    """Where one crawl job writes: listings, status and ledger."""
+    """Where crawl jobs write: one listing table for all sites, status and ledger per site."""
     root: str
 
     @property
     def listings(self) -> str:
         return f"{self.root}/listings"
 
-    @property
-    def status(self) -> str:
-        return f"{self.root}/crawl_status"
+    def status(self, website: str) -> str:
+        return f"{self.root}/crawl_status/{website}"
 
-    @property
-    def ledger(self) -> str:
-        return f"{self.root}/ledger"
+    def ledger(self, website: str) -> str:
+        return f"{self.root}/ledger/{website}"
 
 
 def _linked_product_rows(parsed: DataFrame, kept: DataFrame, targets: DataFrame,
@@ -113,7 +115,9 @@ def scrape_site(spark: SparkSession, data_dir: str, website: str,
     turns the linked product pages (eBay, Reliance Digital) or the cards
     (Flipkart) into raw listings and appends them; adds fetched product URLs to
     the crawl's ledger; records crawl status; clears the ledger of crawls whose
-    categories all succeeded. Returns the listing rows.
+    categories all succeeded. URLs whose listings an earlier run on the same
+    ``out`` appended are skipped there. Returns the listing rows of the whole
+    crawl, appended now or before.
     """
     out = out or CrawlOutput(work_path(spark, f"crawl-{website}"))
     targets = tables.read_targets(spark, data_dir)
@@ -131,15 +135,21 @@ def scrape_site(spark: SparkSession, data_dir: str, website: str,
         reader = extract.ebay_listings if website == "ebay" else extract.reliance_listings
         rows, visits = _linked_product_rows(parsed, kept, targets, reader)
     rows = materialize(rows)
-    sinks.append_listings(rows.select(*extract.LISTING_OUT), out.listings)
-    sinks.write_table(status, out.status)
+    present = (sinks.read_listings(spark, out.listings).filter(F.col("website") == website)
+               .select("run_id", "category", "url").distinct())
+    fresh = rows.select(*extract.LISTING_OUT).join(present, ["run_id", "category", "url"],
+                                                   "left_anti")
+    sinks.append_listings(fresh.select(*extract.LISTING_OUT), out.listings)
+    sinks.write_version(crawl.status_of_every_target(
+        status, parsed, targets.filter(F.col("website") == website)), out.status(website))
     ledger = crawl.visited_ledger(tables.read_table(spark, data_dir, "visited_urls")
                                   .filter(F.col("website") == website))
+    ledger = crawl.merge_visits(ledger, sinks.read_ledger(spark, out.ledger(website)))
     if visits is not None:
         ledger = crawl.merge_visits(ledger, visits)
-    sinks.write_ledger(spark, ledger, out.ledger)
-    sinks.write_ledger(spark, crawl.ledger_after_reset(sinks.read_ledger(spark, out.ledger),
-                                                       status), out.ledger)
+    sinks.write_ledger(spark, ledger, out.ledger(website))
+    remaining = crawl.ledger_after_reset(sinks.read_ledger(spark, out.ledger(website)), status)
+    sinks.write_ledger(spark, remaining, out.ledger(website))
     if website == "flipkart":
         return rows.select("page_id", "card_index", *SCRAPE_COLUMNS[1:], "card_error")
     return rows.select(*SCRAPE_COLUMNS)
@@ -160,25 +170,29 @@ def scrape_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrape_site(spark, data_dir, "reliancedigital")
 
 
-def scrape_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_all_sites(spark: SparkSession, data_dir: str, out: CrawlOutput | None = None
+                     ) -> DataFrame:
     """One entry point crawling all three retailers into one raw listing table.
 
-    Each site runs on its own (a failure in one site or category does not stop
-    the others) and appends to the same listing table.
+    A site whose job fails is logged with its error and does not stop the
+    others; its listings are missing from the result and a later run on the
+    same ``out`` adds them. Only when every site fails does the job fail.
     """
-    root = work_path(spark, "crawl-all")
-    parts = []
+    out = out or CrawlOutput(work_path(spark, "crawl-all"))
+    result, failures = None, []
     for website in SITE_PAGES:
-        out = CrawlOutput(f"{root}/{website}")
-        rows = scrape_site(spark, data_dir, website, out)
-        if website == "flipkart":
-            rows = rows.drop("card_error")
-        else:
+        try:
+            rows = scrape_site(spark, data_dir, website, out)
+        except Exception as error:
+            log.exception("The crawl of %s failed", website)
+            failures.append(error)
+            continue
+        if website != "flipkart":
             rows = rows.withColumn("card_index", F.lit(0))
-        parts.append(rows.select(*extract.LISTING_OUT))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+        rows = rows.select(*extract.LISTING_OUT)
+        result = rows if result is None else result.unionByName(rows)
+    if result is None:
+        raise ExceptionGroup("The crawls of all sites failed", failures)
     return result
 
 

@@ -1,7 +1,7 @@
 """Tables the jobs write: raw listings, clean listings, crawl status and the ledger.
 
 All writers target folders the caller passes in (on a cluster, a shared
-folder); nothing is ever deleted. The ledger is versioned: a change writes a
+folder). Ledger and crawl status are versioned: a change writes a
 new version folder and readers take the newest, so a lost task or job never
 leaves a half-written ledger behind.
 """
@@ -16,6 +16,11 @@ from pricelens.sources.schemas import CLEAN_LISTINGS, EXTRACTED_LISTINGS
 
 LEDGER_SCHEMA = T.StructType([T.StructField(c, T.StringType())
                               for c in ("run_id", "website", "category", "url")])
+CRAWL_STATUS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("website", T.StringType()),
+    T.StructField("category", T.StringType()), T.StructField("final_attempt", T.IntegerType()),
+    T.StructField("failed", T.BooleanType()), T.StructField("failed_page", T.IntegerType()),
+    T.StructField("site_ok", T.BooleanType())])
 
 
 def append_listings(rows: DataFrame, path: str) -> bool:
@@ -53,10 +58,6 @@ def read_clean(spark: SparkSession, path: str, category: str | None = None,
     return df.select(*schema.fieldNames())
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -78,18 +79,32 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The newest ledger version; a missing ledger reads as empty."""
+def write_version(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the next version of the table at ``path`` and return its number."""
+    versions = _versions(df.sparkSession, path)
+    version = versions[-1] + 1 if versions else 0
+    df.write.mode("errorifexists").parquet(f"{path}/version-{version:06d}")
+    return version
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest version of a versioned table; a missing table reads as empty."""
     versions = _versions(spark, path)
     if not versions:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/version-{versions[-1]:06d}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version-{versions[-1]:06d}")
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The newest ledger version; a missing ledger reads as empty."""
+    return read_version(spark, path, LEDGER_SCHEMA)
 
 
 def write_ledger(spark: SparkSession, ledger: DataFrame, path: str) -> int:
     """Write ``ledger`` as the next version and return its number."""
-    versions = _versions(spark, path)
-    version = versions[-1] + 1 if versions else 0
-    ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("errorifexists") \
-        .parquet(f"{path}/version-{version:06d}")
-    return version
+    return write_version(ledger.select(*LEDGER_SCHEMA.fieldNames()), path)
+
+
+def read_crawl_status(spark: SparkSession, path: str) -> DataFrame:
+    """The newest crawl status of a site; empty before its first crawl."""
+    return read_version(spark, path, CRAWL_STATUS_SCHEMA)

@@ -33,10 +33,10 @@ def test_scrape_ebay_job(spark, scratch):
     rows = crawl_jobs.scrape_site(spark, data, "ebay", out).collect()
     # p1 is the only linked product with a successful capture; p2 failed, p3 never captured.
     assert [(r.url, r.price) for r in rows] == [("https://e.example/p1", "US $1")]
-    status = spark.read.parquet(out.status).collect()
+    status = sinks.read_crawl_status(spark, out.status("ebay")).collect()
     assert [(r.category, r.failed, r.failed_page, r.site_ok) for r in status] == [
         ("laptops", True, 1, False)]
-    ledger = sorted(r.url for r in sinks.read_ledger(spark, out.ledger).collect())
+    ledger = sorted(r.url for r in sinks.read_ledger(spark, out.ledger("ebay")).collect())
     assert ledger == ["https://e.example/p1"]
     written = sinks.read_listings(spark, out.listings).collect()
     assert [r.page_id for r in written] == [101]
@@ -46,12 +46,33 @@ def test_scrape_sites_clear_finished_ledgers(spark, scratch):
     data = write_tables(spark, os.path.join(scratch, "data"))
     flip = crawl_jobs.CrawlOutput(os.path.join(scratch, "flip"))
     crawl_jobs.scrape_site(spark, data, "flipkart", flip)
-    assert sinks.read_ledger(spark, flip.ledger).count() == 0
+    assert sinks.read_ledger(spark, flip.ledger("flipkart")).count() == 0
     rel = crawl_jobs.CrawlOutput(os.path.join(scratch, "rel"))
     rows = crawl_jobs.scrape_site(spark, data, "reliancedigital", rel).collect()
     assert rows == []
-    assert sinks.read_ledger(spark, rel.ledger).count() == 0
-    assert [r.site_ok for r in spark.read.parquet(rel.status).collect()] == [True]
+    assert sinks.read_ledger(spark, rel.ledger("reliancedigital")).count() == 0
+    assert [r.site_ok for r in sinks.read_crawl_status(
+        spark, rel.status("reliancedigital")).collect()] == [True]
+
+
+def test_a_failing_site_is_reported_and_a_second_run_adds_only_its_rows(
+        spark, scratch, sf0001, monkeypatch, caplog):
+    out = crawl_jobs.CrawlOutput(os.path.join(scratch, "all"))
+    scrape = crawl_jobs.scrape_site
+
+    def broken_flipkart(spark, data_dir, website, out=None):
+        if website == "flipkart":
+            raise OSError("made up for this test")
+        return scrape(spark, data_dir, website, out)
+
+    monkeypatch.setattr(crawl_jobs, "scrape_site", broken_flipkart)
+    first = crawl_jobs.scrape_all_sites(spark, sf0001, out).collect()
+    assert {r.website for r in first} == {"ebay", "reliancedigital"} and "flipkart" in caplog.text
+    monkeypatch.undo()
+    second = crawl_jobs.scrape_all_sites(spark, sf0001, out).collect()
+    assert {r.website for r in second} == set(crawl_jobs.SITE_PAGES)
+    written = sinks.read_listings(spark, out.listings).collect()
+    assert sorted(map(repr, written)) == sorted(map(repr, second))
 
 
 def test_html_select_reads_both_page_tables(spark, sf0001):
