@@ -72,8 +72,8 @@ def bootstrap_mean_ci(clean: DataFrame, group: Sequence[str], replicates: int =
     """Per group: ``n``, ``mean`` and the bootstrap interval ``ci_low``, ``ci_high``.
 
     The interval is the mean plus and minus the normal quantile of ``level``
-    times the standard deviation of the replicate means, kept inside the
-    group's minimum and maximum. Groups of one row get a null interval.
+    times the root mean square distance of the replicate means from it, kept
+    inside the group's minimum and maximum. Groups of one row get a null interval.
     ``clean`` is read twice and should be materialised.
     """
     group = list(group)
@@ -96,20 +96,19 @@ def bootstrap_mean_ci(clean: DataFrame, group: Sequence[str], replicates: int =
     ship_library()
     parts = rows.mapInArrow(_split_sums(group, replicates, seed), sums_schema)
     # Splits are added in a fixed order, so rounding is the same in every run.
-    deviation = (
+    replicate_means = (
         parts.groupBy(*group)
         .agg(F.sort_array(F.collect_list(F.struct("_split", "s", "w"))).alias("_parts"))
         .select(*group, _added("s").alias("s"), _added("w").alias("w"))
         .select(*group, F.expr("filter(zip_with(s, w, (s, w) -> if(w > 0, s / w / 100, null)), "
-                               "m -> m IS NOT NULL)").alias("_m"))
-        .select(*group, "_m", F.expr("aggregate(_m, 0D, (a, m) -> a + m / size(_m))")
-                .alias("_centre"))
-        .select(*group, F.expr("sqrt(aggregate(_m, 0D, (a, m) -> a + pow(m - _centre, 2) "
-                               "/ greatest(size(_m) - 1, 1)))").alias("_sd")))
-    half = F.lit(NormalDist().inv_cdf(0.5 + level / 2)) * F.col("_sd")
-    mean = F.least(F.greatest("mean", "_min"), F.col("_max"))
+                               "m -> m IS NOT NULL)").alias("_m")))
+    stats = stats.withColumn("mean", F.least(F.greatest("mean", "_min"), F.col("_max")))
+    # Distances are taken from the joined mean: a centre computed from the replicates here
+    # would be moved into the lambda and computed again for each of its elements.
+    spread = F.expr("sqrt(aggregate(_m, 0D, (a, m) -> a + pow(m - mean, 2)) / greatest(size(_m), 1))")
+    half = F.lit(NormalDist().inv_cdf(0.5 + level / 2)) * spread
     has_ci = F.col("n") >= 2
-    return (stats.withColumn("mean", mean).join(deviation, group)
+    return (stats.join(replicate_means, group)
             .select(*group, "n", "mean",
                     F.when(has_ci, F.greatest(F.col("mean") - half, "_min")).alias("ci_low"),
                     F.when(has_ci, F.least(F.col("mean") + half, "_max")).alias("ci_high")))
