@@ -2,13 +2,14 @@
 
 A file is the concatenation of its chunks in ``chunk_no`` order; the first
 chunk starts with the header line. Quoted fields may hold commas, line breaks
-and doubled quotes. A flush normally ends with a complete line, so each chunk
-holds whole records and is parsed where it is read; a chunk that ends inside a
-quoted field (an odd count of quote characters so far in the file) is joined
-with the chunks that continue it. Record numbers count a file's records after
-the header; they, like the quote counts, come from per-chunk figures summed in
-two levels (blocks of chunks, then chunks inside a block), so no file is
-gathered in one task however large it grows.
+and doubled quotes. A chunk's complete records are parsed where it is read,
+wherever the file was cut; only the pieces of a record that spans chunks are
+brought together. Where in a record a chunk starts follows from the chunks
+before it: each is reduced to the state it leaves for every state it may start
+in, and these are followed in two levels (blocks of chunks, then chunks inside
+a block). Record numbers, counted after the header, are summed the same way, so
+no file is gathered in one task however large it grows. A quote that the rest
+of its file never closes is text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from pricelens.functions.text import null_token_to_null
 from pricelens.operators.joins import join_small
-from pricelens.session import ship_library
+from pricelens.session import materialize, ship_library
 from pricelens.sources.schemas import LISTING_COLUMNS
 from pricelens.sources.tables import read_table, spread
 
@@ -36,12 +37,23 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("chunk_no", T.IntegerType()), T.StructField("written_at", T.TimestampType()),
     T.StructField("rec_index", T.IntegerType()), T.StructField("is_header", T.BooleanType()),
     T.StructField("fields", T.ArrayType(T.StringType()))])
+PARSED_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("piece", T.StringType()),
+                              T.StructField("piece_of", T.IntegerType())])
 _ARROW_FIELDS = pa.list_(pa.string())
 # Chunks per block in the two-level record numbering.
 BLOCK = 1024
 # A carriage return that ends no line, and the noncharacter that stands for it while parsing.
 LONE_CR = re.compile(r"\r(?!\n)")
 CR_MARK = "\ufdd0"
+# Stands for a quote that is never closed while parsing.
+QUOTE_MARK = "\ufdd1"
+# Where a text may start: before the file's header, at a record, at a later field, inside an
+# unquoted field, inside a quoted one, or after a quote that closes a field or is the first of two.
+BEGIN, RECORD, FIELD, PLAIN, QUOTED, QUOTE = range(6)
+# The shortest text that leads from a record's start to each of these.
+LEADS = ("", "", ",", "x", '"', '""')
+# A quoted field up to its closing quote or the end of the text.
+QUOTED_FIELD = re.compile(r'(?:\A|(?<=[,\n]))"[^"]*+(?:""[^"]*+)*+("|\Z)')
 
 
 def split_records(body: str) -> list[list[str]]:
@@ -52,64 +64,145 @@ def split_records(body: str) -> list[list[str]]:
     csv.field_size_limit(sys.maxsize)
     marked = LONE_CR.sub(CR_MARK, body)
     reader = csv.reader(io.StringIO(marked, newline="\n"), strict=False)
-    if marked is body or CR_MARK not in marked:
+    if CR_MARK not in marked and QUOTE_MARK not in marked:
         return [rec for rec in reader if rec]
-    return [[field.replace(CR_MARK, "\r") for field in rec] for rec in reader if rec]
+    return [[field.replace(CR_MARK, "\r").replace(QUOTE_MARK, '"') for field in rec]
+            for rec in reader if rec]
+
+
+def record_ends(body: str, start: int) -> tuple[int, int, int]:
+    """The state after a text that starts in ``start``, and where its first and last record end.
+
+    Both positions are 0 when no record ends in the text.
+    """
+    if start == BEGIN and not body.strip("\r\n"):
+        return BEGIN, 0, 0
+    text = LEADS[start] + body
+    first = last = -1
+    at, after = 0, None
+    for quoted in QUOTED_FIELD.finditer(text):
+        first = text.find("\n", at, quoted.start()) if first < 0 else first
+        last = max(last, text.rfind("\n", at, quoted.start()))
+        at, after = quoted.end(), QUOTE if quoted[1] else QUOTED
+    first = text.find("\n", at) if first < 0 else first
+    last = max(last, text.rfind("\n", at))
+    if after is None or at < len(text):
+        after = {"": RECORD, "\n": RECORD, ",": FIELD}.get(text[-1:], PLAIN)
+    if first < 0:
+        return after, 0, 0
+    return after, first + 1 - len(LEADS[start]), last + 1 - len(LEADS[start])
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Complete records of every chunk, and the pieces of records that span chunks.
+
+    A piece has ``piece`` set and names in ``piece_of`` the chunk its record starts in.
+    """
     for batch in batches:
-        cols = {n: batch.column(n).to_pylist()
-                for n in ("chunk_id", "file_path", "chunk_no", "written_at", "body")}
-        out = {n: [] for n in ("chunk_id", "file_path", "chunk_no", "written_at", "rec_index",
-                               "is_header", "fields")}
-        for i, body in enumerate(cols["body"]):
-            for j, rec in enumerate(split_records(body or "")):
-                out["chunk_id"].append(cols["chunk_id"][i])
-                out["file_path"].append(cols["file_path"][i])
-                out["chunk_no"].append(cols["chunk_no"][i])
-                out["written_at"].append(cols["written_at"][i])
-                out["rec_index"].append(j)
-                out["is_header"].append(cols["chunk_no"][i] == 0 and j == 0)
-                out["fields"].append(rec)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out["chunk_id"], pa.int64()), pa.array(out["file_path"], pa.string()),
-             pa.array(out["chunk_no"], pa.int32()),
-             pa.array(out["written_at"], batch.schema.field("written_at").type),
-             pa.array(out["rec_index"], pa.int32()), pa.array(out["is_header"], pa.bool_()),
-             pa.array(out["fields"], _ARROW_FIELDS)],
-            names=list(out))
+        out = {n: [] for n in PARSED_SCHEMA.names}
+
+        def add(chunk, index, header, fields, piece=None, piece_of=None):
+            values = (chunk["chunk_id"], chunk["file_path"], chunk["chunk_no"], chunk["written_at"],
+                      index, header, fields, piece, piece_of)
+            for column, value in zip(out.values(), values):
+                column.append(value)
+
+        for chunk in batch.to_pylist():
+            body, start = chunk["body"] or "", chunk["start"]
+            after, first, last = record_ends(body, start)
+            if after == BEGIN:
+                continue
+            if start > RECORD:
+                add(chunk, None, False, None, body[:first] if first else body, chunk["piece_of"])
+                if not first:
+                    continue
+            index = -1 if start == BEGIN else 0
+            for fields in split_records(body[first if start > RECORD else 0:last]):
+                add(chunk, index, index < 0, fields)
+                index += 1
+            if last < len(body):
+                add(chunk, index, index < 0, None, body[last:], chunk["chunk_no"])
+        types = [pa.int64(), pa.string(), pa.int32(), batch.schema.field("written_at").type, pa.int32(),
+                 pa.bool_(), _ARROW_FIELDS, pa.string(), pa.int32()]
+        yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)],
+                                         names=list(out))
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _ways(bodies: pa.Array) -> pa.Array:
+    """For every start state the state after the text, plus 8 when a record ends in it."""
+    found = []
+    for body in bodies.to_pylist():
+        ends = [record_ends(body or "", start) for start in range(len(LEADS))]
+        found.append([after + 8 * (first > 0) for after, first, _ in ends])
+    return pa.array(found, pa.list_(pa.int32()))
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _follow(ways: pa.Array, starts: pa.Array) -> pa.Array:
+    """The states before each of a row's texts and after the last."""
+    found = []
+    for row, state in zip(ways.to_pylist(), starts.to_pylist()):
+        states = [state]
+        for way in row:
+            states.append(way[states[-1]] % 8)
+        found.append(states)
+    return pa.array(found, pa.list_(pa.int32()))
+
+
+def _leaves_open(chunks: DataFrame) -> F.Column:
+    """Whether the next chunk starts elsewhere than at a record, if this one starts at one."""
+    start = F.when(F.col("chunk_no") == 0, BEGIN).otherwise(RECORD)
+    return F.get(_ways("body"), start) % 8 != RECORD
 
 
 def chunk_records(chunks: DataFrame) -> DataFrame:
     """Every CSV record of every file, copies of a chunk removed.
 
-    When every chunk ends with a line end outside quotes (the usual case,
-    checked first), every chunk is parsed where it is read. Otherwise chunks that are
-    a segment by themselves still are; the rare chunks of a longer segment are
-    brought together,
-    joined in ``chunk_no`` order and parsed as one text, their records
-    belonging to the segment's first chunk.
+    ``rec_index`` counts a chunk's records from 0; a header has -1. A record
+    that spans chunks belongs to the chunk it starts in. When every chunk ends
+    with a record (the usual case, checked first) nothing but copies is looked
+    for; otherwise the pieces of spanning records are joined, record by record.
     """
     ship_library()
-    if chunks.filter((_odd_quotes() == 1) | ~F.endswith("body", F.lit("\n"))).isEmpty():
-        parts = spread(chunks)
-        return parts.mapInArrow(_parse_batches, RECORD_SCHEMA) \
-            .dropDuplicates(["chunk_id", "rec_index"])
-    segments = chunk_segments(chunks)
-    marked = join_small(chunks, segments, "chunk_id")
-    alone = marked.filter("alone").drop("segment_no", "alone")
-    joined = (marked.filter(~F.col("alone")).dropDuplicates(["chunk_id"])
-              .groupBy("file_path", "segment_no")
-              .agg(F.sort_array(F.collect_list(F.struct("chunk_no", "chunk_id", "written_at",
-                                                        "body"))).alias("_parts"))
-              .select(F.col("_parts")[0]["chunk_id"].alias("chunk_id"), "file_path",
-                      F.col("segment_no").cast("int").alias("chunk_no"),
-                      F.col("_parts")[0]["written_at"].alias("written_at"),
-                      F.array_join(F.col("_parts.body"), "").alias("body")))
-    parts = spread(alone.select(*joined.columns)).unionByName(joined)
-    records = parts.mapInArrow(_parse_batches, RECORD_SCHEMA)
-    return records.dropDuplicates(["chunk_id", "rec_index"])
+    chunks = spread(chunks)
+    if chunks.filter(_leaves_open(chunks)).isEmpty():
+        start = F.when(F.col("chunk_no") == 0, BEGIN).otherwise(RECORD)
+        parsed = chunks.withColumns({"start": start, "piece_of": F.lit(None).cast("int")}) \
+            .mapInArrow(_parse_batches, PARSED_SCHEMA)
+        return parsed.select(*RECORD_SCHEMA.names).dropDuplicates(["chunk_id", "rec_index"])
+    starts, unclosed = chunk_starts(chunks)
+    if not unclosed.isEmpty():
+        chunks = _unclosed_as_text(chunks, unclosed)
+        starts, _ = chunk_starts(chunks)
+    parsed = materialize(join_small(chunks, starts, "chunk_id").mapInArrow(_parse_batches, PARSED_SCHEMA))
+    whole = parsed.filter(F.col("piece").isNull()).select(*RECORD_SCHEMA.names)
+    pieces = F.array_sort(F.collect_list(F.struct("chunk_no", "chunk_id", "written_at", "rec_index",
+                                                  "is_header", "piece")))
+    joined = (parsed.filter(F.col("piece").isNotNull()).dropDuplicates(["chunk_id", "piece_of"])
+              .groupBy("file_path", "piece_of").agg(pieces.alias("p"))
+              .select(F.col("p")[0]["chunk_id"].alias("chunk_id"), "file_path",
+                      F.col("piece_of").alias("chunk_no"), F.col("p")[0]["written_at"].alias("written_at"),
+                      F.col("p")[0]["rec_index"].alias("rec_index"),
+                      F.col("p")[0]["is_header"].alias("is_header"),
+                      F.explode(_split(F.array_join("p.piece", ""))).alias("fields")))
+    return whole.dropDuplicates(["chunk_id", "rec_index"]).unionByName(joined)
+
+
+@F.arrow_udf(T.ArrayType(T.ArrayType(T.StringType())))
+def _split(texts: pa.Array) -> pa.Array:
+    return pa.array([split_records(t) for t in texts.to_pylist()], pa.list_(_ARROW_FIELDS))
+
+
+def _unclosed_as_text(chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """Mark the last quote of the given files as text."""
+    last = (chunks.filter(F.contains("body", F.lit('"'))).join(F.broadcast(files), "file_path", "left_semi")
+            .groupBy("file_path").agg(F.max("chunk_no").alias("_last")))
+    rest = F.substring_index("body", '"', -1)
+    marked = F.concat(F.substring("body", F.lit(1), F.length("body") - F.length(rest) - 1),
+                      F.lit(QUOTE_MARK), rest)
+    return join_small(chunks, last, "file_path", "left").withColumn(
+        "body", F.when(F.col("chunk_no") == F.col("_last"), marked).otherwise(F.col("body"))).drop("_last")
 
 
 def prefix_over_chunks(chunks: DataFrame, value: str, out: str, how=F.sum) -> DataFrame:
@@ -141,43 +234,42 @@ def record_offsets(records: DataFrame) -> DataFrame:
     return prefix_over_chunks(counts, "n", "offset").select("chunk_id", "offset")
 
 
-def _odd_quotes():
-    """1 when a chunk holds an odd number of quote characters, else 0."""
-    quotes = F.length("body") - F.length(F.replace(F.col("body"), F.lit('"'), F.lit("")))
-    return (quotes % 2).cast("int")
-
-
-def chunk_segments(chunks: DataFrame) -> DataFrame:
-    """Where each chunk's records start: ``(chunk_id, segment_no, alone)``.
+def chunk_starts(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where in a record each chunk starts, and the files that end inside a quoted field.
 
-    A chunk that ends inside a quoted field (an odd number of quote
-    characters so far) or without a line end continues into the next chunk, so
-    they form one segment, numbered by its first chunk. ``alone`` marks the usual case of a
-    chunk that is a segment by itself.
+    The first has ``(chunk_id, start, piece_of)``: the state at the chunk's
+    start and the number of the chunk in which the record open there starts.
     """
-    meta = chunks.select("chunk_id", "file_path", "chunk_no", _odd_quotes().alias("odd"),
-                         (~F.endswith("body", F.lit("\n"))).alias("cut")).distinct()
-    cut_before = meta.filter("cut").select("file_path", (F.col("chunk_no") + 1).alias("chunk_no"),
-                                           F.lit(True).alias("cut_before")).distinct()
-    meta = prefix_over_chunks(meta, "odd", "odd_before")
-    meta = meta.join(cut_before, ["file_path", "chunk_no"], "left")
-    meta = meta.withColumn("starts", ((F.col("odd_before") % 2) == 0) & F.col("cut_before").isNull())
-    meta = meta.withColumn("_start_no", F.when(F.col("starts"), F.col("chunk_no")))
-    meta = prefix_over_chunks(meta, "_start_no", "_last_start", how=F.max)
-    segment = F.when(F.col("starts"), F.col("chunk_no")).otherwise(F.col("_last_start"))
-    ends_open = (((F.col("odd_before") + F.col("odd")) % 2) == 1) | F.col("cut")
-    return meta.select("chunk_id", segment.alias("segment_no"),
-                       (F.col("starts") & ~ends_open).alias("alone"))
+    ways = materialize(chunks.select("chunk_id", "file_path", "chunk_no", _ways("body").alias("ways"))
+                       .dropDuplicates(["chunk_id"]))
+    blocks = (ways.groupBy("file_path", F.floor(F.col("chunk_no") / BLOCK).alias("block"))
+              .agg(F.array_sort(F.collect_list(F.struct("chunk_no", "chunk_id", "ways"))).alias("c")))
+    through = F.array(*[F.element_at(_follow("c.ways", F.lit(k)), -1) for k in range(len(LEADS))])
+    files = (blocks.select("file_path", "block", F.col("c")[0]["chunk_no"].alias("no"), through.alias("ways"))
+             .groupBy("file_path").agg(F.array_sort(F.collect_list(F.struct("block", "no", "ways"))).alias("b"))
+             .withColumn("start", F.when(F.col("b")[0]["no"] == 0, BEGIN).otherwise(RECORD))
+             .withColumn("states", _follow("b.ways", "start")))
+    files = materialize(files.select("file_path", "b.block", "states"))
+    of_block = files.select("file_path", F.posexplode("block").alias("k", "block"), "states") \
+        .select("file_path", "block", F.get("states", F.col("k")).alias("start"))
+    starts = (blocks.join(of_block, ["file_path", "block"])
+              .withColumn("states", _follow("c.ways", "start"))
+              .select("file_path", "states", F.posexplode("c").alias("k", "c"))
+              .select("file_path", "c.*", F.get("states", F.col("k")).alias("start")))
+    begins = (F.col("start") <= RECORD) | (F.get("ways", F.col("start")) >= 8)
+    starts = prefix_over_chunks(starts.withColumn("_begins", F.when(begins, F.col("chunk_no"))),
+                                "_begins", "piece_of", how=F.max)
+    unclosed = files.filter(F.element_at("states", -1) == QUOTED).select("file_path")
+    return starts.select("chunk_id", "start", "piece_of"), unclosed
 
 
 def numbered_records(chunks: DataFrame) -> DataFrame:
     """Data records (header removed) with ``record_no`` counted per file from 1."""
     records = chunk_records(chunks)
     data = records.filter(~F.col("is_header"))
-    data_index = F.col("rec_index") - F.when(F.col("chunk_no") == 0, 1).otherwise(0)
     with_offset = join_small(data, record_offsets(records), "chunk_id")
     return with_offset.withColumn(
-        "record_no", (F.col("offset") + data_index + 1).cast("long")).drop("offset")
+        "record_no", (F.col("offset") + F.col("rec_index") + 1).cast("long")).drop("offset")
 
 
 def typed_listing(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from pricelens.sources import csv_files
 from pricelens.sources.csv_files import numbered_records, split_records
 from pricelens.streaming.ingest import capture_files
 
@@ -30,6 +31,33 @@ def test_records_may_span_chunks(spark, bodies):
     assert found == {1: ["a", "1"], 2: ["b", "2"], 3: ["c", "3"], 4: ["d", "4"]}
 
 
+def chunks_of(spark, bodies):
+    now = datetime.datetime(2025, 1, 6)
+    return spark.createDataFrame([(i, "f.csv", i, now, body) for i, body in enumerate(bodies)],
+                                 "chunk_id long, file_path string, chunk_no int, written_at timestamp, body string")
+
+
+@pytest.mark.parametrize("size", [1, 7, 40])
+def test_files_cut_anywhere_keep_records_in_their_chunks(spark, monkeypatch, size):
+    monkeypatch.setattr(csv_files, "BLOCK", 5)
+    lines = ["h,h\r\n", *['a,"1, ""x""\n2"\r\n', '5" b,c"d\n', "\n", '"e"f,\rg\n', '"",\n'] * 6, "last,1"]
+    text, want, at = "".join(lines), [], 0
+    for line in lines:
+        want += [(at // size, fields) for fields in split_records(line)]
+        at += len(line)
+    rows = numbered_records(chunks_of(spark, [text[k:k + size] for k in range(0, len(text), size)])).collect()
+    assert [(r.chunk_no, r.fields) for r in sorted(rows, key=lambda r: r.record_no)] == want[1:]
+    assert sorted(r.record_no for r in rows) == list(range(1, len(want)))
+
+
+def test_an_unclosed_quote_gathers_no_later_chunks(spark):
+    bodies = ["h,h\na,1\n", 'b,"2\n', *[f"c{i},3\n" for i in range(30)]]
+    rows = numbered_records(chunks_of(spark, bodies)).collect()
+    found = {r.record_no: (r.chunk_no, r.fields) for r in rows}
+    assert found == {1: (0, ["a", "1"]), 2: (1, ["b", '"2']),
+                     **{i + 3: (i + 2, [f"c{i}", "3"]) for i in range(30)}}
+
+
 def test_captures_may_be_a_folder(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/page_snapshots.parquet")
     assert capture_files(spark, scratch) == (f"{scratch}/page_snapshots.parquet", "*.parquet")
