@@ -3,11 +3,14 @@
 For every language, context trees of up to three preceding bytes are counted
 on labelled text and then frozen. A byte never seen after a context costs an
 escape and is coded in the next shorter one. The language that codes the whole
-text in the fewest bits wins.
+text in the fewest bits wins. Only the byte runs seen in some language are kept,
+so every byte value has its own symbol and memory follows the labelled text.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,49 +21,83 @@ from pricelens.llm.sampling import sample_per_group
 from pricelens.llm.words import text_slices
 
 DOCS_PER_LANGUAGE = 600
-SYMBOLS = 40
-MODEL_BYTES = 64 << 20
+ORDER = 3
+# Cells of (byte, language) that are looked up at once.
+SLICE_CELLS = 4 << 20
 UNKNOWN = "und"
 
 
-def byte_symbols(text: bytes) -> np.ndarray:
-    """Symbol of every byte: the most frequent letter bytes get their own, the rest share 0."""
-    data = np.frombuffer(text, np.uint8)
-    counts = np.bincount(data, minlength=256)
-    folded = np.arange(256)
-    folded[65:91] += 32
-    counts = np.bincount(folded, counts, 256)
-    letters = [b for b in np.argsort(-counts, kind="stable") if counts[b] and (97 <= b < 123 or b >= 128)]
-    table = np.zeros(256, np.uint8)
-    table[letters[:SYMBOLS - 1]] = np.arange(1, len(letters[:SYMBOLS - 1]) + 1)
-    return table[folded]
-
+def codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte with the three before it as one number (A-Z folded), and each text's first byte.
 
-def codes(texts: pa.Array, table: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Context and next symbol of every byte as one number, and each text's first byte."""
+    A text starts as if after blanks.
+    """
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[int(ends[0]):int(ends[-1])]
     bounds = ends - ends[0]
     owner = np.repeat(np.arange(1, len(texts) + 1), np.diff(bounds))
-    at = np.arange(len(data)) + order * owner
-    padded = np.zeros(len(data) + order * len(texts), np.int32)
-    padded[at] = table[data]
-    total = np.zeros(len(data), np.int32)
-    for back in range(order, -1, -1):
-        total = total * SYMBOLS + padded[at - back]
+    at = np.arange(len(data)) + ORDER * owner
+    padded = np.full(len(data) + ORDER * len(texts), 32, np.uint32)
+    padded[at] = np.where((data >= 65) & (data < 91), data + 32, data)
+    total = np.zeros(len(data), np.uint32)
+    for back in range(ORDER, -1, -1):
+        total = total << np.uint32(8) | padded[at - back]
     return total, bounds
 
 
-def code_lengths(found: np.ndarray, order: int) -> np.ndarray:
-    """Bits of every (context, symbol) under the frozen counts of one language."""
-    counts = np.bincount(found, minlength=SYMBOLS ** (order + 1)).astype(np.float64)
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for k in range(order + 1):
-        n = counts.reshape(-1, *[SYMBOLS] * (k + 1)).sum(0)
-        total, kinds = n.sum(-1, keepdims=True), (n > 0).sum(-1, keepdims=True)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        chance = np.where(n > 0, n / np.maximum(total + kinds, 1), escape * chance)
-    return -np.log2(chance).reshape(-1)
+class Level(NamedTuple):
+    """Byte runs of one length and their contexts, sorted, with bits for every language."""
+
+    runs: np.ndarray
+    lengths: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+def find(known: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the asked numbers among the sorted known ones, and which are there."""
+    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    return at, known[at] == asked
+
+
+def code_lengths(levels: list[Level], found: np.ndarray) -> np.ndarray:
+    """Bits of every byte after its context, a column for each language."""
+    if not levels:
+        return np.full((len(found), 1), 8, np.float32)
+    level = levels[-1]
+    found = found & np.uint32((1 << 8 * len(levels)) - 1)
+    at, seen = find(level.runs, found)
+    bits = level.lengths[at].astype(np.float32)
+    new = np.flatnonzero(~seen)
+    if len(new):
+        at, seen = find(level.contexts, found[new] >> np.uint32(8))
+        bits[new] = code_lengths(levels[:-1], found[new]) + np.where(seen[:, None], level.escapes[at], 0)
+    return bits
+
+
+def count_levels(samples: list[np.ndarray]) -> list[Level]:
+    """The frozen context trees of languages, from the codes of their texts."""
+    counted = [np.unique(x, return_counts=True) for x in samples]
+    levels: list[Level] = []
+    for k in range(ORDER + 1):
+        mask = np.uint32((1 << 8 * (k + 1)) - 1)
+        runs = np.unique(np.concatenate([np.unique(x & mask) for x, _ in counted]))
+        if not len(runs):
+            break
+        contexts, context = np.unique(runs >> np.uint32(8), return_inverse=True)
+        lengths = np.zeros((len(runs), len(samples)), np.float16)
+        escapes = np.zeros((len(contexts), len(samples)), np.float16)
+        shorter = code_lengths(levels, runs)
+        for lang, (x, n) in enumerate(counted):
+            n = np.bincount(np.searchsorted(runs, x & mask), n, len(runs))
+            kinds = np.bincount(context, n > 0, len(contexts))
+            total = np.bincount(context, n, len(contexts)) + kinds
+            escape = np.where(total > 0, np.log2(np.maximum(total, 1) / np.maximum(kinds, 1)), 0)
+            escapes[:, lang] = escape
+            lengths[:, lang] = np.where(n > 0, np.log2(np.maximum(total, 1)[context] / np.maximum(n, 1)),
+                                        escape[context] + shorter[:, min(lang, shorter.shape[1] - 1)])
+        levels.append(Level(runs, lengths, contexts, escapes))
+    return levels
 
 
 class LanguageModel:
@@ -68,31 +105,24 @@ class LanguageModel:
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
-        per_order = max(len(samples), 1) * 2
-        self.order = max(k for k in range(4) if k == 0 or per_order * SYMBOLS ** (k + 1) <= MODEL_BYTES)
-        self.table = byte_symbols("".join(t for ts in samples.values() for t in ts).encode())
-        self.bits = np.stack([code_lengths(self._codes(samples[x]), self.order)
-                              for x in self.languages], 1).astype(np.float16) if samples else None
-
-    def _codes(self, texts: list[str]) -> np.ndarray:
-        return np.concatenate([codes(part, self.table, self.order)[0]
-                               for _, part in text_slices(pa.array(texts, pa.string()))])
+        self.levels = count_levels([np.concatenate([codes(part)[0] for _, part in text_slices(
+            pa.array(samples[x], pa.string()))]) for x in self.languages]) if samples else []
 
     def predict(self, text: Column, spark) -> Column:
         """struct<lang, score>: score is the posterior of equally likely languages."""
-        shared = spark.sparkContext.broadcast((self.languages, self.table, self.bits, self.order))
+        shared = spark.sparkContext.broadcast((self.languages, [tuple(x) for x in self.levels]))
 
         @F.arrow_udf(T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()))
         def guess(texts: pa.Array) -> pa.Array:
-            languages, table, bits, order = shared.value
+            languages, levels = shared.value
+            levels = [Level(*x) for x in levels]
             names, scores = [], []
-            for _, part in text_slices(texts):
-                found, bounds = codes(part, table, order)
+            for _, part in text_slices(texts, max(SLICE_CELLS // len(languages), 1)):
+                found, bounds = codes(part)
                 sums = np.zeros((len(part), len(languages)))
                 filled = np.flatnonzero(np.diff(bounds))
                 if len(filled):
-                    lengths = bits[found].astype(np.float32)
-                    sums[filled] = np.add.reduceat(lengths, bounds[filled], axis=0, dtype=np.float64)
+                    sums[filled] = np.add.reduceat(code_lengths(levels, found), bounds[filled], axis=0, dtype=np.float64)
                 best = sums.argmin(1)
                 odds = np.exp2(np.maximum(sums.min(1, keepdims=True) - sums, -60)).sum(1)
                 names += [languages[k] for k in best]

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelens.llm import (jaccard_join, language_id, mixing, quality_classifier, quality_rules,
@@ -152,6 +153,23 @@ def test_languages_from_few_documents(spark, empty):
     assert asked.select(nothing.predict(asked.t, spark).alias("p")).first().p.lang == "und"
 
 
+def test_many_languages_keep_three_bytes_of_context():
+    # Two made-up languages differ only in whether a letter repeats the third one before it.
+    rng = random.Random(3)
+
+    def chain(repeats: float) -> str:
+        bits = [0, 1, 0]
+        for _ in range(3000):
+            bits.append(bits[-3] ^ (rng.random() > repeats))
+        return "".join("ab"[b] for b in bits)
+
+    others = {f"x{k}": ["".join(chr(0x400 + 60 * k + rng.randrange(60)) for _ in range(5000))] for k in range(18)}
+    model = language_id.LanguageModel({"same": [chain(0.9)], "other": [chain(0.1)], **others})
+    for name, repeats in (("same", 0.9), ("other", 0.1)):
+        found, _ = language_id.codes(pa.array([chain(repeats)[:300]], pa.large_string()))
+        assert model.languages[language_id.code_lengths(model.levels, found).sum(0).argmin()] == name
+
+
 def test_toxicity_finds_labelled_stems(spark, docs, empty):
     # Made-up marker words stand for insults.
     rng = random.Random(2)
