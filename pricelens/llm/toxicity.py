@@ -8,6 +8,8 @@ linear classifier trained on those labels scores every document.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,13 +28,21 @@ STEM_BYTES = (4, 5, 6, 8)
 TOXIC_SHARES = (0.85, 0.95, 0.99)
 LABELLED_DOCS = 4000
 TRAINING_DOCS = 5000
-MAX_TERMS = 300
+# A word behind quote marks, brackets or other punctuation.
+LED_WORD = re.compile(r"(?<!\S)(?:[^\w\s]|_)++([^\W_]\S*)")
+
+
+def distinct_words(text: str) -> set[bytes]:
+    """The words of a text, A-Z folded; one behind punctuation also without it."""
+    words = set(text.encode().lower().split())
+    words.update(w.encode().lower() for w in LED_WORD.findall(text))
+    return words
 
 
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
 def stems(texts: pa.Array) -> pa.Array:
     """The distinct beginnings of a text's words, A-Z folded."""
-    return pa.array([{w[:k] for w in set((t or "").encode().lower().split()) for k in STEM_BYTES
+    return pa.array([{w[:k] for w in distinct_words(t or "") for k in STEM_BYTES
                       if len(w) >= k} for t in texts.to_pylist()], pa.list_(pa.binary()))
 
 
@@ -50,8 +60,7 @@ def find_stems(labelled: DataFrame, text_col: str, toxic_col: str) -> dict[bytes
     least = np.log(1e-7) / np.log(toxic / n)
     found = (rows.select("y", F.explode("s").alias("s")).groupBy("s")
              .agg(F.sum("y").alias("y"), F.count("*").alias("n"))
-             .filter((F.col("y") >= float(least)) & (F.col("y") >= TOXIC_SHARES[0] * F.col("n")))
-             .orderBy(F.desc("y"), "s").limit(MAX_TERMS))
+             .filter((F.col("y") >= float(least)) & (F.col("y") >= TOXIC_SHARES[0] * F.col("n"))))
     return {bytes(r["s"]): r["y"] / r["n"] for r in found.collect()}
 
 
@@ -104,7 +113,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
         found = []
         for _, part in text_slices(texts):
             for text in part.to_pylist():
-                words = set(text.encode().lower().split())
+                words = distinct_words(text)
                 found.append(sorted({place[w[:k]] for k in lengths
                                      for w in words if w[:k] in place}))
         return pa.array(found, pa.list_(pa.int32()))

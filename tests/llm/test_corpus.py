@@ -184,6 +184,15 @@ def test_toxicity_finds_labelled_stems(spark, docs, empty):
     assert toxicity.toxicity_scores(docs, known.limit(0)).count() == docs.count()
 
 
+def test_toxicity_sees_words_behind_punctuation_and_keeps_every_stem(spark):
+    # Made-up marker words stand for insults.
+    assert {b"idiot", b"moron\xe2\x80\x9d", b"(idiot"} <= toxicity.distinct_words("(Idiot \u201cmoron\u201d idiot -- _x")
+    marks = [f"{a}{b}{c}z" for a in "bcdfghjk" for b in "aeiou" for c in "lmnprstv"]
+    rows = [(" ".join(marks) if i % 2 else "plain words", i % 2) for i in range(80)]
+    found = toxicity.find_stems(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic")
+    assert set(found) == {m.encode() for m in marks} and len(marks) > 300
+
+
 def test_quality_by_co_training(spark, docs, empty):
     good, bad = "A plain sentence about the harbour. ", "### $$$ WIN!!! ### "
     rows = [(i, (bad if i % 4 == 0 else good) * (3 + i % 5), "en", "s") for i in range(160)]
