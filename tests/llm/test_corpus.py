@@ -193,6 +193,17 @@ def test_toxicity_sees_words_behind_punctuation_and_keeps_every_stem(spark):
     assert set(found) == {m.encode() for m in marks} and len(marks) > 300
 
 
+def test_quality_sees_wording(spark):
+    # Invented texts of the same shape; only the words differ.
+    rng = random.Random(6)
+    good, bad = ["river", "stone", "field", "cloud"], ["cheap", "offer", "order", "deals"]
+    rows = [(i, " ".join(rng.choices(good if i % 2 else bad, k=40)), "en", "s") for i in range(200)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    scores = quality_classifier.quality_scores(pages, labels).collect()
+    assert len(scores) == 200 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores)
+
+
 def test_quality_by_co_training(spark, docs, empty):
     good, bad = "A plain sentence about the harbour. ", "### $$$ WIN!!! ### "
     rows = [(i, (bad if i % 4 == 0 else good) * (3 + i % 5), "en", "s") for i in range(160)]
