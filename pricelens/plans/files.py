@@ -21,6 +21,11 @@ from pricelens.sources.tables import read_fx_rates, read_table
 
 
 CSV_ORDER = ("written_at", "chunk_id", "rec_index")
+PASSED_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("record_no", T.LongType()),
+    T.StructField("written_at", T.TimestampType()), T.StructField("chunk_id", T.LongType()),
+    T.StructField("rec_index", T.IntegerType()),
+    *[T.StructField(c, T.DateType() if c == "scraping_date" else T.StringType()) for c in LISTING_COLUMNS]])
 CLEAN_FILE_SCHEMA = T.StructType([f for f in CLEAN_LISTINGS.fields if f.name != "src_order"])
 
 
@@ -30,49 +35,55 @@ def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_path", "record_no", *LISTING_COLUMNS)
 
 
-def validate_raw_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None
-                     ) -> DataFrame:
+def validate_raw_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None,
+                     passed: str | None = None) -> DataFrame:
     """Records that break the listing file format, with the first failed check.
 
     The failing records are written to a quarantine table (``quarantine``, or
-    a new folder) and read back.
+    a new folder) and read back. The others become the newest version of the
+    table ``passed`` (by default the quarantine's path with ``-passed``), which
+    :func:`clean_raw_files` can clean.
     """
     rows = csv_files.scan_raw_csv(spark, data_dir)
-    failing = rows.withColumn("reason", csv_files.validation_reason(rows)) \
-        .filter(F.col("reason").isNotNull())
+    rows = materialize(rows.withColumn("reason", csv_files.validation_reason(rows))
+                       .select(*PASSED_SCHEMA.names, "fields", "reason"))
     quarantine = quarantine or work_path(spark, "quarantine")
-    failing.select("file_path", "record_no", "reason", "fields").write.mode("append") \
-        .parquet(quarantine)
+    rows.filter(F.col("reason").isNotNull()).select("file_path", "record_no", "reason", "fields") \
+        .write.mode("append").parquet(quarantine)
+    sinks.write_version(rows.filter(F.col("reason").isNull()).select(*PASSED_SCHEMA.names),
+                        passed or f"{quarantine.rstrip('/')}-passed")
     return spark.read.parquet(quarantine).select("file_path", "record_no", "reason")
 
 
-def valid_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that pass validation, for cleaning."""
-    rows = csv_files.scan_raw_csv(spark, data_dir)
-    return rows.filter(csv_files.validation_reason(rows).isNull())
-
-
-def cleaned_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ``<website>_<category>`` source cleaned as one file, in write order."""
-    chunks = read_table(spark, data_dir, "listing_csv_chunks")
-    records = csv_files.chunk_records(chunks).filter(~F.col("is_header"))
-    rows = csv_files.typed_listing(records)
-    site, category = csv_files.file_pair(F.col("file_path"))
-    rows = rows.withColumns({"website": site, "category": category})
-    # Cleaning reads the records twice (capacity modes, then rows): split the files once.
-    rows = materialize(rows.select(*CSV_ORDER, *LISTING_COLUMNS))
+def cleaned_raw_files(spark: SparkSession, data_dir: str, passed: str | None = None) -> DataFrame:
+    """Every ``<website>_<category>`` source cleaned as one file, in write order.
+
+    With ``passed``, only the records that :func:`validate_raw_csv` wrote there count.
+    """
+    if passed is None:
+        chunks = read_table(spark, data_dir, "listing_csv_chunks")
+        records = csv_files.chunk_records(chunks).filter(~F.col("is_header"))
+        rows = csv_files.typed_listing(records)
+        site, category = csv_files.file_pair(F.col("file_path"))
+        rows = rows.withColumns({"website": site, "category": category})
+        # Cleaning reads the records twice (capacity modes, then rows): split the files once.
+        rows = materialize(rows.select(*CSV_ORDER, *LISTING_COLUMNS))
+    else:
+        rows = sinks.read_version(spark, passed, PASSED_SCHEMA).select(*CSV_ORDER, *LISTING_COLUMNS)
     clean = ops.clean_listings(rows, read_fx_rates(spark, data_dir), order=CSV_ORDER,
                                distinct_key=None)
     return clean.select(*LISTING_COLUMNS)
 
 
-def clean_raw_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def clean_raw_files(spark: SparkSession, data_dir: str, out: str | None = None,
+                    passed: str | None = None) -> DataFrame:
     """Cleaning entry point: raw CSV files in, one clean output per category.
 
     Each category present replaces that category's earlier output in ``out``.
+    With ``passed``, the validated records of that table are cleaned instead of all.
     """
     out = out or work_path(spark, "clean-files")
-    sinks.overwrite_categories(cleaned_raw_files(spark, data_dir), out)
+    sinks.overwrite_categories(cleaned_raw_files(spark, data_dir, passed), out)
     return sinks.read_clean(spark, out, schema=CLEAN_FILE_SCHEMA)
 
 

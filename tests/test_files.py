@@ -214,3 +214,15 @@ def test_validation_equals_python_checks(spark, folder):
     got = {(r.file_path, r.record_no): r.reason
            for r in files.validate_raw_csv(spark, data).collect()}
     assert got == want
+
+
+def test_cleaning_reads_the_records_that_passed(spark, sf0001, scratch):
+    # Made-up listing text: the second record has too few fields, the third an unknown promotion.
+    body = HEADER + ("Acme,M1,P1,8 GB,1 TB,$400,ebay,laptops,2025-01-02,discount\nAcme,M2\n"
+                     "Acme,M3,P1,8 GB,1 TB,$400,ebay,laptops,2025-01-02,maybe\n")
+    chunk_frame(spark, [(1, "landing/w0/ebay_laptops.csv", 0, T0, body)]).write.parquet(
+        f"{scratch}/listing_csv_chunks.parquet")
+    failed = files.validate_raw_csv(spark, scratch, f"{scratch}/bad", f"{scratch}/good")
+    assert {(r.record_no, r.reason) for r in failed.collect()} == {(2, "fields"), (3, "promotion")}
+    clean = files.clean_raw_files(spark, sf0001, f"{scratch}/clean", f"{scratch}/good")
+    assert [(r.model, r.price) for r in clean.collect()] == [("m1", 400.0)]
