@@ -15,8 +15,8 @@ from pricelens.functions import cards as cardfn
 from pricelens.operators import crawl, extract
 from pricelens.operators.markup import Pick, Profile, html_select as select_html
 from pricelens.operators.sites import PROFILES
-from pricelens.session import materialize
-from pricelens.sources import tables
+from pricelens.session import materialize, work_path
+from pricelens.sources import sinks, tables
 
 LISTING_KEY = ["page_id", "card_index"]
 
@@ -221,6 +221,13 @@ def extracted_listings(spark: SparkSession, data_dir: str,
                                 with_capture_time=with_capture_time)
 
 
-def extract_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch extraction of all retailers' captures into raw listing rows."""
+def extract_all_sites(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Batch extraction of all retailers' captures into raw listing rows.
+
+    The rows are appended to the listing table ``out`` (or a new folder),
+    partitioned by website and category. The returned rows are the same ones,
+    extracted again when they are read.
+    """
+    sinks.append_listings(materialize(extracted_listings(spark, data_dir)),
+                          out or work_path(spark, "extracted-listings"))
     return extracted_listings(spark, data_dir)

@@ -226,3 +226,11 @@ def test_cleaning_reads_the_records_that_passed(spark, sf0001, scratch):
     assert {(r.record_no, r.reason) for r in failed.collect()} == {(2, "fields"), (3, "promotion")}
     clean = files.clean_raw_files(spark, sf0001, f"{scratch}/clean", f"{scratch}/good")
     assert [(r.model, r.price) for r in clean.collect()] == [("m1", 400.0)]
+
+
+def test_extraction_appends_its_listings(spark, sf0001, scratch):
+    from pricelens.plans import pages
+
+    want = sorted(map(repr, pages.extract_all_sites(spark, sf0001, f"{scratch}/raw").collect()))
+    assert want == sorted(map(repr, sinks.read_listings(spark, f"{scratch}/raw").collect()))
+    assert any(d.startswith("website=") for d in os.listdir(f"{scratch}/raw"))
