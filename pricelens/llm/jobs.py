@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import (jaccard_join, language_id, mixing, quality_classifier, quality_rules,
-                           substring_dedup, toxicity, vector_dedup, warc)
+from pricelens.llm import (jaccard_join, language_id, mixing, neighbours, quality_classifier,
+                           quality_rules, substring_dedup, toxicity, vector_dedup, warc, whitening)
 from pricelens.llm.bpe import BpeCodec
 from pricelens.session import materialize, work_path
 
@@ -99,3 +99,15 @@ def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read every document so that languages get tempered token weights."""
     docs = _table(spark, data_dir, "documents")
     return mixing.mixing_rates(docs, docs)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on its leading principal components, with the exact deviation from the mean."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str, every: int = 20) -> DataFrame:
+    """The 20 vectors with the largest inner product, for every vector whose id ``every`` divides."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % every == 0))

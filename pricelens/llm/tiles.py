@@ -35,7 +35,7 @@ def compare_in_tiles(members: DataFrame, payload: DataFrame, compare: Callable,
     rows = units.join(payload, "id").repartition("unit").sortWithinPartitions("unit")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in _units(batches):
+        for unit in rows_of_units(batches):
             if len(unit) > 1:
                 block = unit["block"].to_numpy()
                 left = np.flatnonzero(block == block[0])
@@ -47,7 +47,7 @@ def compare_in_tiles(members: DataFrame, payload: DataFrame, compare: Callable,
     return rows.mapInArrow(work, schema)
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def rows_of_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each unit, from batches sorted by unit."""
     held: list[pa.Table] = []
     for batch in batches:
