@@ -66,6 +66,27 @@ def price_changes(clean: DataFrame, share: float = 0.1) -> DataFrame:
         "change", F.when(previous != 0, F.col("price") / previous - 1))
 
 
+def latest_rival_prices(clean: DataFrame) -> DataFrame:
+    """Every product's daily price on a website beside the latest one of each other website.
+
+    The other website's price is its lowest on the last day, up to the same day,
+    on which it listed the product; later days never count.
+    """
+    daily = named_products(clean).groupBy("website", *PRODUCT, "scraping_date").agg(
+        F.min("price").alias("price"))
+    sites = F.collect_set("website").over(Window.partitionBy(*PRODUCT))
+    # Each row asks for every other website's price and is itself the answer for its own.
+    rows = daily.withColumn("sites", sites).withColumn("other_website", F.explode("sites"))
+    own = F.when(F.col("website") == F.col("other_website"),
+                 F.struct(F.col("scraping_date").alias("other_date"), F.col("price").alias("other_price")))
+    so_far = (Window.partitionBy(*PRODUCT, "other_website").orderBy("scraping_date")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.withColumn("latest", F.last(own, ignorenulls=True).over(so_far))
+    return (found.filter("website <> other_website AND latest IS NOT NULL")
+            .select("website", *PRODUCT, "scraping_date", "price", "other_website", "latest.*")
+            .withColumn("gap", F.round(F.col("price") - F.col("other_price"), 2)))
+
+
 def deal_shares(clean: DataFrame) -> DataFrame:
     """How often each website is cheapest when several list a product on the same day.
 

@@ -109,16 +109,14 @@ def failed_product_links(parsed: DataFrame, links: DataFrame) -> DataFrame:
             .select("page_id").distinct().withColumn("links_failed_product", F.lit(True)))
 
 
-def crawl_status(parsed: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per crawl and category: the final attempt, whether it failed and where.
+def attempt_status(parsed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Whether each attempt that captured result pages failed, and at which page.
 
-    The final attempt's result pages are walked in page order up to the page
+    The attempt's result pages are walked in page order up to the page
     limit. The walk fails at the first page with an error status or (eBay)
     linking to a product page that failed in that attempt; a page without the
-    result container ends it without failure. ``site_ok`` is true when no
-    category of the site failed in that crawl.
+    result container ends it without failure.
     """
-    final = parsed.groupBy(*CRAWL).agg(F.max("attempt").alias("final_attempt"))
     results = result_pages(parsed)
     links = product_links(results, targets)
     flagged = results.join(failed_product_links(parsed, links), "page_id", "left")
@@ -127,19 +125,50 @@ def crawl_status(parsed: DataFrame, targets: DataFrame) -> DataFrame:
     fail = (F.col("status") != 200) | F.coalesce(F.col("links_failed_product"), F.lit(False))
     event = F.when(F.col("stop") | fail, F.struct(
         F.col("page_number"), F.col("fetched_at"), F.col("page_id"), fail.alias("fail")))
-    first_event = flagged.groupBy(*ATTEMPT).agg(F.min(event).alias("_event"))
-    status = final.join(first_event.withColumnRenamed("attempt", "final_attempt"),
-                        CRAWL + ["final_attempt"], "left")
     failed = F.coalesce(F.col("_event.fail"), F.lit(False))
-    status = status.select(*CRAWL, F.col("final_attempt").cast("int").alias("final_attempt"),
-                           failed.alias("failed"),
-                           F.when(failed, F.col("_event.page_number")).cast("int")
-                           .alias("failed_page"))
+    return flagged.groupBy(*ATTEMPT).agg(F.min(event).alias("_event")).select(
+        *ATTEMPT, failed.alias("failed"),
+        F.when(failed, F.col("_event.page_number")).cast("int").alias("failed_page"))
+
+
+def crawl_status(parsed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per crawl and category: the final attempt, whether it failed and where.
+
+    See :func:`attempt_status`. ``site_ok`` is true when no category of the site
+    failed in that crawl.
+    """
+    final = parsed.groupBy(*CRAWL).agg(F.max("attempt").cast("int").alias("final_attempt"))
+    attempts = attempt_status(parsed, targets).withColumnRenamed("attempt", "final_attempt")
+    status = (final.join(attempts, [*CRAWL, "final_attempt"], "left")
+              .withColumn("failed", F.coalesce("failed", F.lit(False))))
     site = status.groupBy("run_id", "website").agg((~F.bool_or("failed")).alias("site_ok"))
     return status.join(site, ["run_id", "website"]).select(
         "run_id", "website", "category", "final_attempt", "failed", "failed_page", "site_ok")
 
 
+def attempt_urls(parsed: DataFrame, kept: DataFrame, targets: DataFrame) -> DataFrame:
+    """The URLs each attempt came across, and the attempt that fetched each of them.
+
+    ``kept`` are the result pages that the attempts walked. URLs are the product
+    links on them, or the pages themselves for Flipkart, whose cards need no page of
+    their own. ``page_id`` is the attempt's earliest successful capture of the
+    URL, null if it has none. ``fetched_in`` is the first attempt with one, so later
+    attempts skip the URL; null if none has.
+    """
+    cards = F.col("website") == "flipkart"
+    links = product_links(kept, targets).select(*ATTEMPT, F.col("link").alias("url"))
+    urls = links.unionByName(kept.filter(cards).select(*ATTEMPT, "url")).distinct()
+    products = parsed.filter((F.col("kind") == "product") & (F.col("status") == 200) & ~cards)
+    capture = ["fetched_at", "page_id"]
+    captures = (products.select(*ATTEMPT, "url", *capture)
+                .unionByName(kept.filter(cards).select(*ATTEMPT, "url", *capture))
+                .groupBy(*ATTEMPT, "url").agg(F.min(F.struct(*capture)).alias("_capture")))
+    found = urls.join(captures, [*ATTEMPT, "url"], "left").withColumn("page_id", F.col("_capture.page_id"))
+    with_page = F.when(F.col("page_id").isNotNull(), F.col("attempt"))
+    return found.drop("_capture").withColumn(
+        "fetched_in", F.min(with_page).over(Window.partitionBy(*CRAWL, "url")))
+
+
 def status_of_every_target(status: DataFrame, parsed: DataFrame, targets: DataFrame) -> DataFrame:
     """``status`` plus a row for each target that a crawl of its site left without captures.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import comparison as ops
+from pricelens.operators.matching import matching_offers
 from pricelens.plans.cleaning import clean_listings
 from pricelens.sources.tables import read_raw_listings
 
@@ -37,3 +38,15 @@ def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.implausible_prices(clean_listings(spark, data_dir),
                                   read_raw_listings(spark, data_dir)).select(
         "src_order", "website", *ops.PRODUCT, "scraping_date", "price", "raw_price", "median")
+
+
+def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same product on the other websites although sellers word its model differently."""
+    return matching_offers(clean_listings(spark, data_dir)).select(
+        "category", "website", "brand", "ram", "storage", "model", "price",
+        "other_website", "other_model", "other_price")
+
+
+def rival_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's price on a website beside the other websites' latest price by that day."""
+    return ops.latest_rival_prices(clean_listings(spark, data_dir))

@@ -196,6 +196,42 @@ def scrape_all_sites(spark: SparkSession, data_dir: str, out: CrawlOutput | None
     return result
 
 
+def crawl_with_restarts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """All crawl attempts in order, each continuing where the last stopped, with what each added.
+
+    Below ``out`` (or a new folder) stand the listings of all retailers as one
+    table and the ledger of fetched URLs. An attempt adds the listings of the URLs
+    it came across that no earlier attempt of the crawl had fetched. Every
+    attempt replaces only its own rows, so the job can run again on the same
+    folder, also after a crash. Returns one row per attempt, website and category:
+    the result pages it kept, the URLs it skipped and fetched, the listing rows it
+    added, and whether and where it failed. A failed one doesn't hold up the others.
+    """
+    out = out or work_path(spark, "crawl-restarts")
+    targets = tables.read_targets(spark, data_dir)
+    parsed = materialize(parsed_pages(spark, data_dir))
+    kept = materialize(crawl.pages_until_stop(crawl.result_pages(parsed), targets))
+    urls = materialize(crawl.attempt_urls(parsed, kept, targets))
+    fetched = urls.filter("fetched_in = attempt")
+    pages = parsed.dropDuplicates(["page_id"]).join(fetched.select("page_id"), "page_id", "left_semi")
+    listings = materialize(extract.all_listings(pages).join(fetched.select("page_id", "attempt"), "page_id"))
+    sinks.replace_attempts(listings.select(*extract.LISTING_OUT, "attempt"), f"{out}/listings")
+    ledger = sinks.read_ledger(spark, f"{out}/ledger")
+    sinks.write_ledger(spark, crawl.merge_visits(ledger, fetched), f"{out}/ledger")
+
+    attempts = parsed.select(*crawl.ATTEMPT).distinct()
+    walked = kept.groupBy(*crawl.ATTEMPT).agg(F.count("*").alias("pages"))
+    met = urls.groupBy(*crawl.ATTEMPT).agg(
+        F.count_if(F.col("fetched_in") < F.col("attempt")).alias("skipped"),
+        F.count_if(F.col("fetched_in") == F.col("attempt")).alias("fetched"))
+    added = listings.groupBy(*crawl.ATTEMPT).agg(F.count("*").alias("appended"))
+    for part in (walked, met, added, crawl.attempt_status(parsed, targets)):
+        attempts = attempts.join(part, crawl.ATTEMPT, "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("pages", "skipped", "fetched", "appended")]
+    return attempts.select(*crawl.ATTEMPT, *counts, F.coalesce("failed", F.lit(False)).alias("failed"),
+                           "failed_page")
+
+
 def pages_to_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """From captured pages to the price summary per category and website, in one job."""
     # Cleaning reads the listings twice (capacity modes, then rows): parse pages once.

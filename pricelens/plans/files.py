@@ -35,6 +35,13 @@ def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_path", "record_no", *LISTING_COLUMNS)
 
 
+def checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw CSV records with the first failed check as ``reason``, null when they pass."""
+    rows = csv_files.scan_raw_csv(spark, data_dir)
+    return materialize(rows.withColumn("reason", csv_files.validation_reason(rows))
+                       .select(*PASSED_SCHEMA.names, "fields", "reason"))
+
+
 def validate_raw_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None,
                      passed: str | None = None) -> DataFrame:
     """Records that break the listing file format, with the first failed check.
@@ -44,9 +51,7 @@ def validate_raw_csv(spark: SparkSession, data_dir: str, quarantine: str | None
     table ``passed`` (by default the quarantine's path with ``-passed``), which
     :func:`clean_raw_files` can clean.
     """
-    rows = csv_files.scan_raw_csv(spark, data_dir)
-    rows = materialize(rows.withColumn("reason", csv_files.validation_reason(rows))
-                       .select(*PASSED_SCHEMA.names, "fields", "reason"))
+    rows = checked_records(spark, data_dir)
     quarantine = quarantine or work_path(spark, "quarantine")
     rows.filter(F.col("reason").isNotNull()).select("file_path", "record_no", "reason", "fields") \
         .write.mode("append").parquet(quarantine)
@@ -87,6 +92,39 @@ def clean_raw_files(spark: SparkSession, data_dir: str, out: str | None = None,
     return sinks.read_clean(spark, out, schema=CLEAN_FILE_SCHEMA)
 
 
+def load_valid_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the raw CSV files end to end and account for every file.
+
+    Below ``out`` (or a new folder) the job writes three tables: ``quarantine`` with
+    the records that break the format and why, ``passed`` with the others, and
+    ``clean`` with the clean listings made of these, each with the file it stems from.
+    The first two get a new version on every run; in the clean table each
+    category present replaces its earlier rows. Returns one row per file: how many
+    records it has, how many were quarantined and passed, how many clean rows stem
+    from it, and the first and last capture day of its passed records.
+    """
+    out = out or work_path(spark, "valid-files")
+    records = checked_records(spark, data_dir)
+    passed = F.col("reason").isNull()
+    sinks.write_version(records.filter(~passed).select("file_path", "record_no", "reason", "fields"),
+                        f"{out}/quarantine")
+    sinks.write_version(records.filter(passed).select(*PASSED_SCHEMA.names), f"{out}/passed")
+    clean = ops.clean_listings(sinks.read_version(spark, f"{out}/passed", PASSED_SCHEMA),
+                               read_fx_rates(spark, data_dir), order=(*CSV_ORDER, "file_path"), distinct_key=None)
+    clean = materialize(clean.select(*LISTING_COLUMNS, "file_path"))
+    sinks.overwrite_categories(clean, f"{out}/clean")
+
+    files = read_table(spark, data_dir, "listing_csv_chunks").select("file_path").distinct()
+    date = F.when(passed, F.col("scraping_date"))
+    read = records.groupBy("file_path").agg(
+        F.count("*").alias("records"), F.count("reason").alias("quarantined"), F.count_if(passed).alias("passed"),
+        F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+    kept = clean.groupBy("file_path").agg(F.count("*").alias("clean_rows"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("records", "quarantined", "passed", "clean_rows")]
+    return (files.join(read, "file_path", "left").join(kept, "file_path", "left")
+            .select("file_path", *counts, "first_date", "last_date"))
+
+
 def sink_clean_overwrite(spark: SparkSession, data_dir: str, out: str | None = None
                          ) -> DataFrame:
     """Clean listings written per category (written categories replaced), read back."""

@@ -318,6 +318,29 @@ FROM judged JOIN texts USING (src_order)
 WHERE listings >= 5 AND (CAST(price AS DECIMAL(18,3)) > 3 * CAST(median AS DECIMAL(18,3))
   OR 3 * CAST(price AS DECIMAL(18,3)) < CAST(median AS DECIMAL(18,3)))"""
 
+_WORDS = f"list_distinct(regexp_split_to_array({strip('model')}, '{_WS_RE}+'))"
+MATCH_PRODUCTS_SQL = f"""{_CLEAN_CTE},
+offers AS (SELECT *, {_WORDS} AS words FROM (SELECT category, website, {strip('brand')} AS brand, ram,
+  storage, model, median(price) AS price FROM clean GROUP BY ALL) WHERE len({_WORDS}) > 1),
+fitting AS (SELECT a.* EXCLUDE (words), b.website AS other_website, b.model AS other_model,
+  b.price AS other_price, row_number() OVER (PARTITION BY a.category, a.website, a.brand, a.ram,
+    a.storage, a.model, b.website ORDER BY len(b.words) DESC, b.model) AS place
+  FROM offers a JOIN offers b ON a.category = b.category AND a.brand = b.brand
+    AND a.ram IS NOT DISTINCT FROM b.ram AND a.storage IS NOT DISTINCT FROM b.storage
+    AND a.website <> b.website AND list_has_all(a.words, b.words))
+SELECT * EXCLUDE (place) FROM fitting WHERE place = 1"""
+
+RIVAL_PRICES_SQL = f"""{_NAMED_CTE},
+daily AS (SELECT website, {_PRODUCT}, scraping_date, min(price) AS price FROM named GROUP BY ALL),
+earlier AS (SELECT a.*, b.website AS other_website, b.scraping_date AS other_date,
+  b.price AS other_price, row_number() OVER (PARTITION BY a.website, a.category, a.brand, a.model,
+    a.processor, a.ram, a.storage, a.scraping_date, b.website ORDER BY b.scraping_date DESC) AS place
+  FROM daily a JOIN daily b ON a.category = b.category AND a.brand = b.brand AND a.model = b.model
+    AND a.processor = b.processor AND a.ram IS NOT DISTINCT FROM b.ram
+    AND a.storage IS NOT DISTINCT FROM b.storage AND a.website <> b.website
+    AND b.scraping_date <= a.scraping_date)
+SELECT * EXCLUDE (place), round(price - other_price, 2) AS gap FROM earlier WHERE place = 1"""
+
 ORACLES: dict[str, str] = {
     "apply_null_tokens": APPLY_NULL_TOKENS_SQL,
     "parse_capacity": PARSE_CAPACITY_SQL,
@@ -348,4 +371,6 @@ ORACLES: dict[str, str] = {
     "best_deals_by_site": BEST_DEALS_BY_SITE_SQL,
     "promotion_savings": PROMOTION_SAVINGS_SQL,
     "suspect_prices": SUSPECT_PRICES_SQL,
+    "match_products": MATCH_PRODUCTS_SQL,
+    "rival_prices": RIVAL_PRICES_SQL,
 }

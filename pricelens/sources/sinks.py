@@ -35,6 +35,17 @@ def append_listings(rows: DataFrame, path: str) -> bool:
     return True
 
 
+def replace_attempts(rows: DataFrame, path: str) -> None:
+    """Add raw listing rows to a table that keeps every crawl attempt apart.
+
+    The table is partitioned by website and category, then by crawl and attempt.
+    An attempt written again replaces its own rows; all others stay.
+    """
+    keys = ["website", "category", "run_id", "attempt"]
+    (rows.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+
+
 def read_listings(spark: SparkSession, path: str, schema: T.StructType = EXTRACTED_LISTINGS
                   ) -> DataFrame:
     """A listing table written by :func:`append_listings` (empty if it does not exist)."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import crawl, extract
 from pricelens.operators.sites import PROFILES
 from pricelens.session import work_path
-from pricelens.sources.schemas import PAGE_SNAPSHOTS
+from pricelens.sources.schemas import EXTRACTED_LISTINGS, PAGE_SNAPSHOTS
 from pricelens.sources.tables import read_targets, table_path
 
 LISTING_PAGES = ("ebay:product", "flipkart:results", "reliancedigital:product")
@@ -37,6 +37,11 @@ class StreamPaths:
     checkpoint: str
 
 
+def _captures_of(output: str) -> str:
+    """Where the listing table at ``output`` keeps the record of all successful captures."""
+    return f"{output.rstrip('/')}-captures"
+
+
 def capture_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
     """A stream of captures from Parquet files landing in ``landing``."""
@@ -73,9 +78,15 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
 
 def ingest_listings(spark: SparkSession, landing: str, paths: StreamPaths,
                     file_glob: str = "*.parquet", files_per_batch: int | None = None) -> None:
-    """Process the captures available in ``landing`` into the listing table, then stop."""
+    """Process the captures available in ``landing`` into the listing table, then stop.
+
+    Every successful capture is recorded beside the table, also one whose page
+    gives no listings: it may be the earliest of its URL, which then has none.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = batch.filter(F.col("status") == 200)
+        _write_batch(ok.select(*crawl.CAPTURE_KEY, "fetched_at", "page_id"),
+                     _captures_of(paths.output), batch_id, [])
         parsed = extract.parse_pages(_only(ok, LISTING_PAGES), _profiles(LISTING_PAGES))
         rows = extract.all_listings(parsed, with_capture_time=True).dropDuplicates(
             ["page_id", "card_index"])
@@ -86,11 +97,11 @@ def ingest_listings(spark: SparkSession, landing: str, paths: StreamPaths,
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The listing table as of now: rows of the earliest capture of each URL and crawl."""
-    rows = spark.read.parquet(output).drop("batch_id").dropDuplicates(["page_id", "card_index"])
-    first = F.min(F.struct("fetched_at", "page_id")).over(
-        Window.partitionBy(*crawl.CAPTURE_KEY))
-    kept = rows.withColumn("_first", first).filter(F.col("_first.page_id") == F.col("page_id"))
-    return kept.select(*extract.LISTING_OUT)
+    first = (spark.read.parquet(_captures_of(output)).groupBy(*crawl.CAPTURE_KEY)
+             .agg(F.min(F.struct("fetched_at", "page_id")).alias("first")))
+    rows = (spark.read.schema(EXTRACTED_LISTINGS).parquet(output)
+            .dropDuplicates(["page_id", "card_index"]))
+    return rows.join(first.select("first.page_id"), "page_id", "left_semi").select(*extract.LISTING_OUT)
 
 
 def track_status(spark: SparkSession, landing: str, paths: StreamPaths, targets: DataFrame,

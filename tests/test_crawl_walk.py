@@ -30,6 +30,21 @@ def page_facts(website: str, html: str):
     return True, links
 
 
+def outcome(caps: list, first: int, limit: int) -> tuple[bool, int | None]:
+    """Whether one attempt's walk over its result pages fails, and where."""
+    failed_products = {c[7] for c in caps if c[5] == "product" and c[8] != 200}
+    for c in sorted((c for c in caps if c[5] == "results" and c[6] < first + limit),
+                    key=lambda c: (c[6], c[9], c[0])):
+        if c[8] != 200:
+            return True, c[6]
+        has_box, links = page_facts(c[2], c[10])
+        if not has_box:
+            break
+        if c[2] == "ebay" and any(link in failed_products for link in links):
+            return True, c[6]
+    return False, None
+
+
 def walk(data_dir: str) -> dict:
     path = os.path.join(data_dir, "page_snapshots.parquet")
     rows = duckdb.sql(f"SELECT DISTINCT page_id, run_id, website, category, attempt, kind, "
@@ -43,22 +58,7 @@ def walk(data_dir: str) -> dict:
     out = {}
     for (run, site, cat), caps in crawls.items():
         final = max(c[4] for c in caps)
-        first, limit = targets[(site, cat)]
-        failed_products = {c[7] for c in caps if c[5] == "product" and c[4] == final
-                           and c[8] != 200}
-        results = sorted((c for c in caps if c[5] == "results" and c[4] == final
-                          and c[6] < first + limit), key=lambda c: (c[6], c[9], c[0]))
-        failed, failed_page = False, None
-        for c in results:
-            if c[8] != 200:
-                failed, failed_page = True, c[6]
-                break
-            has_box, links = page_facts(site, c[10])
-            if not has_box:
-                break
-            if site == "ebay" and any(link in failed_products for link in links):
-                failed, failed_page = True, c[6]
-                break
+        failed, failed_page = outcome([c for c in caps if c[4] == final], *targets[(site, cat)])
         out[(run, site, cat)] = (final, failed, failed_page)
     ok = {}
     for (run, site, _), (_, failed, _) in out.items():

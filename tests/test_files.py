@@ -234,3 +234,51 @@ def test_extraction_appends_its_listings(spark, sf0001, scratch):
     want = sorted(map(repr, pages.extract_all_sites(spark, sf0001, f"{scratch}/raw").collect()))
     assert want == sorted(map(repr, sinks.read_listings(spark, f"{scratch}/raw").collect()))
     assert any(d.startswith("website=") for d in os.listdir(f"{scratch}/raw"))
+
+
+def broken(path: str, fields: list[str]) -> bool:
+    """Whether a record breaks the listing format, by the file's name and its fields."""
+    site, _, category = os.path.basename(path).removesuffix(".csv").rpartition("_")
+    try:
+        day = len(fields) == 10 and len(fields[8]) == 10 and dt.date.fromisoformat(fields[8])
+    except ValueError:
+        day = None
+    return not (day and (fields[6], fields[7]) == (site, category) and fields[9] in ("discount", "no discount"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_file_is_accounted_for(spark, folder, scratch):
+    from pricelens.plans.reference_sql import CLEAN_LISTINGS_SQL
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    want: dict = {}
+    for (path, _), fields in brute_force_records(data).items():
+        file = want.setdefault(path, [0, 0, 0, None, None])
+        bad = broken(path, fields)
+        file[0] += 1
+        file[1 + (not bad)] += 1
+        if not bad:
+            day = dt.date.fromisoformat(fields[8])
+            file[3:] = [min(file[3] or day, day), max(file[4] or day, day)]
+    for _ in range(2):
+        rows = files.load_valid_files(spark, data, scratch).collect()
+        assert {r.file_path: [r.records, r.quarantined, r.passed, r.first_date, r.last_date] for r in rows} == want
+    passed = spark.read.parquet(f"{scratch}/passed/version-000001").toPandas()
+    passed = passed.sort_values(["written_at", "chunk_id", "rec_index"]).reset_index(drop=True)
+    passed["src_order"] = passed.index
+    con = duckdb.connect()
+    con.register("raw_listings", passed)
+    con.execute(f"CREATE VIEW fx_rates AS SELECT * FROM '{data}/fx_rates.parquet'")
+    clean = con.execute(f"SELECT file_path, count(*) FROM ({CLEAN_LISTINGS_SQL}) JOIN "
+                        "(SELECT src_order, file_path FROM raw_listings) USING (src_order) GROUP BY ALL").fetchall()
+    assert {r.file_path: r.clean_rows for r in rows if r.clean_rows} == dict(clean)
+    assert spark.read.parquet(f"{scratch}/clean").count() == sum(r.clean_rows for r in rows)
+
+
+def test_a_file_without_records_is_listed(spark, scratch):
+    # Made-up files: one with only a header, one whose only record is cut short.
+    rows = [(1, "landing/w0/ebay_laptops.csv", 0, T0, HEADER), (2, "landing/w0/ebay_tablets.csv", 0, T0, HEADER + "a,b\n")]
+    chunk_frame(spark, rows).write.parquet(f"{scratch}/listing_csv_chunks.parquet")
+    spark.createDataFrame([], "priority int, marker string, usd_rate double").write.parquet(f"{scratch}/fx_rates.parquet")
+    found = files.load_valid_files(spark, scratch, f"{scratch}/out").orderBy("file_path").collect()
+    assert [tuple(r)[1:] for r in found] == [(0, 0, 0, 0, None, None), (1, 1, 0, 0, None, None)]

@@ -38,6 +38,9 @@ JOBS = {
     "best_deals_by_site": (comparison.best_deals_by_site, ["category", "website"]),
     "promotion_savings": (comparison.promotion_savings, ["category", "website"]),
     "suspect_prices": (comparison.suspect_prices, ["src_order"]),
+    "match_products": (comparison.match_products, ["category", "website", "brand", "ram", "storage", "model",
+                                                   "other_website"]),
+    "rival_prices": (comparison.rival_prices, [*cleaning.ops.PRODUCT_DAY_KEY, "other_website"]),
 }
 
 
