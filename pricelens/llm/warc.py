@@ -32,8 +32,8 @@ BATCH_BYTES = 8 << 20
 
 def record(row: dict, date: str) -> bytes:
     """One WARC record with headers made anew from the page; a revisit has no payload."""
-    payload = (row["html"] or "").encode()
     revisit = row["refers_to"] is not None
+    payload = b"" if revisit else row["html"].encode()
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              f"Content-Length: {row['payload_bytes']}\r\n\r\n").encode() + payload
     urn = f"<{RECORD_URN}{row['id']}>"
@@ -49,17 +49,21 @@ def record(row: dict, date: str) -> bytes:
 
 
 def _described(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """Rows with payload facts; refers_to marks repeats of a larger id's payload."""
+    """All pages with payload facts, and a marker row before each repeat of a larger id's payload.
+
+    A marker has the repeat's id and digest and, in ``refers_to``, the larger id.
+    Repeats are found on ids and digests alone, so the pages are shuffled only
+    once, to sort them.
+    """
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                         html.alias("html"), F.octet_length(html).cast("long").alias("payload_bytes"),
                         F.sha1(html.cast("binary")).alias("payload_digest"))
-    newest = (rows.filter(F.col("payload_bytes") >= REVISIT_BYTES)
-              .groupBy("payload_digest").agg(F.max("id").alias("newest"), F.min("id").alias("oldest"))
-              .filter("newest > oldest").select("payload_digest", "newest"))
-    refers = F.when(F.col("newest") > F.col("id"), F.col("newest"))
-    return (rows.join(newest, "payload_digest", "left").withColumn("refers_to", refers)
-            .withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html"))).drop("newest"))
+    long = rows.filter(F.col("payload_bytes") >= REVISIT_BYTES).select("id", "payload_digest")
+    newest = (long.groupBy("payload_digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("oldest"))
+              .filter("refers_to > oldest").drop("oldest"))
+    repeats = long.join(newest, "payload_digest").filter("refers_to > id")
+    return rows.unionByName(repeats, allowMissingColumns=True)
 
 
 def write_warc(pages: DataFrame, folder: str, date: str, id_col: str = "page_id", url_col: str = "url",
@@ -74,12 +78,14 @@ def write_warc(pages: DataFrame, folder: str, date: str, id_col: str = "page_id"
     """
     rows = _described(pages, id_col, url_col, html_col)
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(partitions, "id").sortWithinPartitions("id", "url", "payload_digest")
+    rows = rows.repartitionByRange(partitions, "id").sortWithinPartitions(
+        "id", F.desc_nulls_last("refers_to"), "url", "payload_digest")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         state: dict = {"out": None, "files": 0}
+        repeats: dict = {}
         part = TaskContext.get().partitionId()
 
         def close() -> pa.RecordBatch:
@@ -93,6 +99,11 @@ def write_warc(pages: DataFrame, folder: str, date: str, id_col: str = "page_id"
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
+                key = row["id"], row["payload_digest"]
+                if row["refers_to"] is not None:
+                    repeats = {key: row["refers_to"]} | {k: v for k, v in repeats.items() if k[0] == row["id"]}
+                    continue
+                row["refers_to"] = repeats.get(key)
                 if state["out"] is None:
                     path = f"{root}/.writing-{uuid.uuid4().hex}"
                     state.update(out=store.open_output_stream(path, compression=None), path=path,
