@@ -20,6 +20,8 @@ it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -61,11 +63,16 @@ class Text:
 
 
 class Document:
-    """A parsed page: ``root`` holds the top-level nodes, ``elements`` all elements in order."""
+    """A parsed page: ``root`` holds the top-level nodes, ``elements`` all elements in order.
 
-    def __init__(self, root: Element, elements: list[Element]):
+    ``index`` has the elements of every tag (``p``), class (``.name``), id (``#name``)
+    and whole class list (``=a b``), in order.
+    """
+
+    def __init__(self, root: Element, elements: list[Element], index: dict[str, list[Element]]):
         self.root = root
         self.elements = elements
+        self.index = index
 
 
 class _TreeBuilder(HTMLParser):
@@ -74,6 +81,7 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None, -1)
         self.stack = [self.root]
         self.elements: list[Element] = []
+        self.index: defaultdict[str, list[Element]] = defaultdict(list)
         self.hidden = 0
 
     def _add(self, node) -> None:
@@ -93,6 +101,13 @@ class _TreeBuilder(HTMLParser):
         parent.element_count += 1
         el.position = parent.element_count
         self.elements.append(el)
+        self.index[tag].append(el)
+        for cls in set(el.classes):
+            self.index[f".{cls}"].append(el)
+        if "class" in values:
+            self.index[f"={el.class_text}"].append(el)
+        if "id" in values:
+            self.index[f"#{values['id']}"].append(el)
         parent.children.append(el)
         return el
 
@@ -128,7 +143,7 @@ class _TreeBuilder(HTMLParser):
         self.close()
         while len(self.stack) > 1:
             self._close(self.stack.pop())
-        return Document(self.root, self.elements)
+        return Document(self.root, self.elements, dict(self.index))
 
 
 def parse(html: str) -> Document:
@@ -224,6 +239,16 @@ def compile_selector(css: str) -> Selector:
     return Selector(tuple(compounds), tuple(combinators))
 
 
+def _order(el: Element) -> int:
+    return el.order
+
+
+def _index_keys(c: Compound) -> list[str]:
+    """The index entries that hold every element a compound can match."""
+    whole = [f"={value}" for name, value in c.attrs if name == "class" and value is not None]
+    return [*[f"#{i}" for i in c.ids], *whole, *[f".{cls}" for cls in c.classes], *([c.tag] if c.tag else [])]
+
+
 def _matches_compound(el: Element, c: Compound) -> bool:
     if c.tag is not None and el.tag != c.tag:
         return False
@@ -263,12 +288,15 @@ def matches(el: Element, sel: Selector, i: int | None = None) -> bool:
 
 def select(doc: Document, sel: Selector, scope: Element | None = None,
            first: bool = False) -> list[Element]:
-    """Elements under ``scope`` (the whole page by default) matching ``sel``, in order."""
-    if scope is None or scope.order < 0:
-        candidates = doc.elements
-        lo, hi = 0, len(candidates)
-    else:
-        candidates, lo, hi = doc.elements, scope.order + 1, scope.end
+    """Elements under ``scope`` (the whole page by default) matching ``sel``, in order.
+
+    Only elements with the id, class or tag that the selector ends in are tried.
+    """
+    candidates = min((doc.index.get(key, []) for key in _index_keys(sel.compounds[-1])),
+                     key=len, default=doc.elements)
+    lo, hi = 0, len(candidates)
+    if scope is not None and scope.order >= 0:
+        lo, hi = (bisect_left(candidates, order, key=_order) for order in (scope.order + 1, scope.end))
     out = []
     for k in range(lo, hi):
         el = candidates[k]

@@ -15,7 +15,9 @@ rounded beyond that, so a single absurd price cannot stop a job.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -34,34 +36,65 @@ DEFAULT_SEED = 20250106
 DEFAULT_PRICES_PER_SPLIT = 10_000
 
 
-def poisson_weights(key: int, count: int, replicates: int, seed: int) -> np.ndarray:
-    """Summed weights of ``count`` equal rows in every replicate, a pure function of its inputs."""
-    stream = np.random.Philox(key=np.array([key, seed], np.int64).view(np.uint64))
-    return np.random.Generator(stream).poisson(count, replicates).astype(np.float64)
+# Counts up to here draw by table, larger ones from a generator each.
+TABLE_COUNT = 1000
+# Prices whose weights are drawn at once.
+DRAWN = 512
+
+
+@lru_cache(maxsize=TABLE_COUNT)
+def poisson_table(count: int) -> np.ndarray:
+    """Cumulative Poisson probabilities of 0, 1, 2, ... up to where the rest can't be told from 0."""
+    values = range(int(count + 12 * math.sqrt(count)) + 20)
+    return np.cumsum([math.exp(k * math.log(count) - count - math.lgamma(k + 1)) for k in values])
+
+
+def uniform_numbers(keys: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """A pseudo-random number in [0, 1) for every key and replicate, by hashing both."""
+    x = keys.view(np.uint64)[:, None] + (np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                                         ^ np.uint64(seed))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 0xD6E8FEB86659FD93)):
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
+    return (x >> np.uint64(11)) * 2.0 ** -53
+
+
+def poisson_weights(keys: np.ndarray, counts: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """Per key, the summed weights of ``counts`` equal rows in every replicate.
+
+    Each row of the result depends on its key and count alone.
+    """
+    weights = uniform_numbers(keys, replicates, seed)
+    for count in np.unique(counts):
+        rows = np.flatnonzero(counts == count)
+        if count <= TABLE_COUNT:
+            weights[rows] = np.searchsorted(poisson_table(int(count)), weights[rows], "right")
+        else:
+            for row in rows:
+                stream = np.random.Philox(key=np.array([keys[row], seed], np.int64).view(np.uint64))
+                weights[row] = np.random.Generator(stream).poisson(count, replicates)
+    return weights
 
 
 def _split_sums(group: Sequence[str], replicates: int, seed: int):
     cols = list(group) + ["_split"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple, np.ndarray] = {}
-        schema = None
+        sums: dict[int, tuple[pa.RecordBatch, np.ndarray]] = {}
         for batch in batches:
-            schema = batch.schema
-            names = zip(*[batch.column(c).to_pylist() for c in cols])
-            rows = zip(names, batch.column("_key").to_pylist(), batch.column("_count").to_pylist(),
-                       batch.column("_cents").to_pylist())
-            for name, key, count, cents in rows:
-                total = sums.setdefault(name, np.zeros((2, replicates)))
-                weights = poisson_weights(key, count, replicates, seed)
-                total[0] += cents * weights
-                total[1] += weights
+            splits, keys, counts, cents = (batch.column(c).to_numpy() for c in ("_sum", "_key", "_count", "_cents"))
+            edges = np.flatnonzero(np.diff(splits)) + 1
+            for a, b in zip([0, *edges], [*edges, len(splits)]):
+                for at in range(a, b, DRAWN):
+                    part = slice(at, min(at + DRAWN, b))
+                    weights = poisson_weights(keys[part], counts[part], replicates, seed)
+                    total = np.stack([cents[part], np.ones(len(weights))]) @ weights
+                    names, before = sums.get(splits[a], (batch.select(cols).slice(a, 1), 0))
+                    sums[splits[a]] = names, before + total
         if sums:
-            arrays = [pa.array([name[i] for name in sums], type=schema.field(c).type)
-                      for i, c in enumerate(cols)]
-            arrays += [pa.array([total[i] for total in sums.values()], pa.list_(pa.float64()))
-                       for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays(arrays, names=cols + ["s", "w"])
+            names = pa.Table.from_batches([s[0] for s in sums.values()]).combine_chunks().to_batches()[0]
+            arrays = [pa.array([s[1][i] for s in sums.values()], pa.list_(pa.float64())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*names.columns, *arrays], names=[*cols, "s", "w"])
 
     return run
 
@@ -87,8 +120,9 @@ def bootstrap_mean_ci(clean: DataFrame, group: Sequence[str], replicates: int =
         *group, F.xxhash64(*group, "price").alias("_key"), "_count",
         F.round(F.col("price") * 100).alias("_cents"), "_splits")
     rows = (rows.withColumn("_split", F.pmod("_key", "_splits")).drop("_splits")
+            .withColumn("_sum", F.xxhash64(*group, "_split"))
             .repartition(task_count(clean.sparkSession), *group, "_split")
-            .sortWithinPartitions("_key"))
+            .sortWithinPartitions("_sum", "_key"))
     sums_schema = T.StructType(
         [clean.schema[c] for c in group]
         + [T.StructField("_split", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType())),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import join_small
@@ -150,9 +150,8 @@ def price_kde(clean: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
     Bandwidth is Scott's rule ``h = s n^(-1/5)``; the curve is evaluated at
     ``points`` even points across the category's range and scaled by ``n w``
     (``w`` the histogram bin width). Groups with fewer than two rows or no
-    spread give no rows. Prices are first counted per distinct value, so the
-    work is distinct prices times grid points, summed after a partial
-    aggregation.
+    spread give no rows. Prices are first counted per distinct value; each then
+    adds to one sum per grid point in place.
     """
     bounds = price_bounds(clean)
     params = (clean.groupBy("category", "website")
@@ -162,13 +161,20 @@ def price_kde(clean: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
               .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2)))
     distinct_prices = clean.groupBy("category", "website", "price").agg(
         F.count(F.lit(1)).alias("c")).repartition(task_count(clean.sparkSession), "price")
-    grid = (join_small(distinct_prices, params.select("category", "website", "lo", "hi", "h"),
-                       ["category", "website"])
-            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))))
-    x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
-    z = (x - F.col("price")) / F.col("h")
-    sums = grid.groupBy("category", "website", "point", "lo", "hi", "h").agg(
-        F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("k"))
+    priced = join_small(distinct_prices, params.select("category", "website", "lo", "hi", "h"),
+                        ["category", "website"])
+
+    def grid(point: Column) -> Column:
+        return F.col("lo") + point * (F.col("hi") - F.col("lo")) / (points - 1)
+
+    def kernel(point: int) -> Column:
+        z = (grid(F.lit(point)) - F.col("price")) / F.col("h")
+        return F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias(f"k{point}")
+
+    sums = priced.groupBy("category", "website", "lo", "hi", "h").agg(*[kernel(i) for i in range(points)])
+    sums = sums.select("category", "website", "lo", "hi", "h",
+                       F.posexplode(F.array(*[f"k{i}" for i in range(points)])).alias("point", "k"))
+    x = grid(F.col("point"))
     w = (F.col("hi") - F.col("lo")) / bins
     curve = F.col("k") * w / (F.col("h") * math.sqrt(2 * math.pi))
     return sums.select("category", "website", F.col("point").cast("int").alias("point"),

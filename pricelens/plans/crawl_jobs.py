@@ -115,8 +115,8 @@ def scrape_site(spark: SparkSession, data_dir: str, website: str,
     turns the linked product pages (eBay, Reliance Digital) or the cards
     (Flipkart) into raw listings and appends them; adds fetched product URLs to
     the crawl's ledger; records crawl status; clears the ledger of crawls whose
-    categories all succeeded. URLs whose listings an earlier run on the same
-    ``out`` appended are skipped there. Returns the listing rows of the whole
+    categories all succeeded. URLs in the ledger that an earlier run on the same
+    ``out`` left, or whose listings it appended, are skipped. Returns the listing rows of the whole
     crawl, appended now or before.
     """
     out = out or CrawlOutput(work_path(spark, f"crawl-{website}"))
@@ -139,6 +139,8 @@ def scrape_site(spark: SparkSession, data_dir: str, website: str,
                .select("run_id", "category", "url").distinct())
     fresh = rows.select(*extract.LISTING_OUT).join(present, ["run_id", "category", "url"],
                                                    "left_anti")
+    fresh = fresh.join(sinks.read_ledger(spark, out.ledger(website)), ["run_id", "website", "category", "url"],
+                       "left_anti")
     sinks.append_listings(fresh.select(*extract.LISTING_OUT), out.listings)
     sinks.write_version(crawl.status_of_every_target(
         status, parsed, targets.filter(F.col("website") == website)), out.status(website))

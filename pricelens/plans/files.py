@@ -7,6 +7,8 @@ back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,16 +140,21 @@ def scan_clean_category(spark: SparkSession, data_dir: str, category: str | None
     """One category of the clean table, read with partition pruning.
 
     Without ``clean_path`` the clean table is first written from the raw
-    listings. Without ``category`` all categories of the table are read.
+    listings. Without ``category`` every category of the table is read, each by a
+    read of its own, and the reads are stacked.
     """
     if clean_path is None:
         clean_path = work_path(spark, "clean")
         sinks.overwrite_categories(cleaning_jobs.clean_listings(spark, data_dir), clean_path)
-    return sinks.read_clean(spark, clean_path, category)
+    if category is not None:
+        return sinks.read_clean(spark, clean_path, category)
+    found = sinks.read_clean(spark, clean_path).select("category").distinct().orderBy("category").collect()
+    reads = [sinks.read_clean(spark, clean_path, r.category) for r in found]
+    return reduce(DataFrame.unionByName, reads) if reads else sinks.read_clean(spark, clean_path)
 
 
 def sink_raw_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Extracted listings appended to the raw listing table, read back."""
     out = out or work_path(spark, "raw-listings")
-    sinks.append_listings(page_jobs.extracted_listings(spark, data_dir), out)
+    sinks.append_listings(materialize(page_jobs.extracted_listings(spark, data_dir)), out)
     return sinks.read_listings(spark, out, EXTRACTED_LISTINGS)

@@ -225,9 +225,8 @@ def extract_all_sites(spark: SparkSession, data_dir: str, out: str | None = None
     """Batch extraction of all retailers' captures into raw listing rows.
 
     The rows are appended to the listing table ``out`` (or a new folder),
-    partitioned by website and category. The returned rows are the same ones,
-    extracted again when they are read.
+    partitioned by website and category, and returned.
     """
-    sinks.append_listings(materialize(extracted_listings(spark, data_dir)),
-                          out or work_path(spark, "extracted-listings"))
-    return extracted_listings(spark, data_dir)
+    rows = materialize(extracted_listings(spark, data_dir))
+    sinks.append_listings(rows, out or work_path(spark, "extracted-listings"))
+    return rows

@@ -150,10 +150,16 @@ def _follow(ways: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int32()))
 
 
+@F.arrow_udf(T.IntegerType())
+def _state_after(bodies: pa.Array, starts: pa.Array) -> pa.Array:
+    return pa.array([record_ends(body or "", start)[0]
+                     for body, start in zip(bodies.to_pylist(), starts.to_pylist())], pa.int32())
+
+
 def _leaves_open(chunks: DataFrame) -> F.Column:
     """Whether the next chunk starts elsewhere than at a record, if this one starts at one."""
     start = F.when(F.col("chunk_no") == 0, BEGIN).otherwise(RECORD)
-    return F.get(_ways("body"), start) % 8 != RECORD
+    return _state_after("body", start) != RECORD
 
 
 def chunk_records(chunks: DataFrame) -> DataFrame:
@@ -196,7 +202,7 @@ def _split(texts: pa.Array) -> pa.Array:
 
 def _unclosed_as_text(chunks: DataFrame, files: DataFrame) -> DataFrame:
     """Mark the last quote of the given files as text."""
-    last = (chunks.filter(F.contains("body", F.lit('"'))).join(F.broadcast(files), "file_path", "left_semi")
+    last = (join_small(chunks.filter(F.contains("body", F.lit('"'))), files, "file_path", "left_semi")
             .groupBy("file_path").agg(F.max("chunk_no").alias("_last")))
     rest = F.substring_index("body", '"', -1)
     marked = F.concat(F.substring("body", F.lit(1), F.length("body") - F.length(rest) - 1),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricelens.plans import analysis, cleaning, pages
+from pricelens.plans import analysis, cleaning, files, pages
 
 PYTHON_NODES = ("MapInArrow", "ArrowEvalPython", "BatchEvalPython", "MapInPandas")
 
@@ -25,12 +25,22 @@ def test_no_python_in_cleaning_and_statistics(spark, sf0001, job):
 
 @pytest.mark.parametrize("job", [pages.extract_ebay, pages.extract_flipkart,
                                  pages.extract_reliance, pages.union_sites,
-                                 pages.extract_all_sites])
+                                 pages.extracted_listings])
 def test_one_parse_per_extraction(spark, sf0001, job):
     plan = executed_plan(job(spark, sf0001))
     assert plan.count("MapInArrow") == 1
 
 
+def test_appended_listings_are_not_extracted_again(spark, sf0001):
+    assert "MapInArrow" not in executed_plan(pages.extract_all_sites(spark, sf0001))
+
+
+def test_every_category_is_read_alone(spark, sf0001):
+    plan = executed_plan(files.scan_clean_category(spark, sf0001))
+    filters = [x.split("]")[0] for x in plan.split("PartitionFilters: [")[1:]]
+    assert len(filters) == 3 and all(x.count("category") == 2 for x in filters)
+
+
 def test_capacity_scan_reads_only_needed_columns(spark, sf0001):
     plan = executed_plan(cleaning.capacity_modes(spark, sf0001))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]

@@ -115,8 +115,9 @@ def test_bootstrap_rerun_and_partitioning_give_same_values(spark):
 def test_summed_weights_follow_a_poisson_law():
     import numpy as np
 
-    for count in (1, 40):
-        w = np.stack([bootstrap.poisson_weights(key, count, 50, 1) for key in range(-9000, 9000)])
+    keys = np.arange(-9000, 9000)
+    for count in (1, 40, 1000, 1001):
+        w = bootstrap.poisson_weights(keys, np.full(len(keys), count), 50, 1)
         assert abs(w.mean() / count - 1.0) < 0.01 and abs(w.var() / count - 1.0) < 0.02
 
 
