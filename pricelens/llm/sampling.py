@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PARTS = 64
+from pricelens.operators.joins import join_small
 
 
 def unit_hash(key: Column) -> Column:
@@ -16,14 +16,16 @@ def unit_hash(key: Column) -> Column:
 def sample_per_group(rows: DataFrame, id_col: str, group_col: str, size: int) -> DataFrame:
     """At most ``size`` rows of every group, the same ones in every run.
 
-    Only ids and groups are ranked; the chosen ids, a bounded number, then
-    filter the scan, so texts are not shuffled.
+    Groups are counted first. Only ids with a number so small that little more
+    than ``size`` of the group have one are ranked, however large it is. The chosen
+    ids, a bounded number, then filter the scan, so texts are not shuffled.
     """
-    narrow = rows.select(F.col(id_col).alias("i"), F.col(group_col).alias("g"))
-    # A large group is first cut down in parts, so no task ranks all of it.
-    narrow = narrow.withColumn("part", F.pmod(F.xxhash64("i"), F.lit(PARTS)))
-    for keys in (["g", "part"], ["g"]):
-        order = Window.partitionBy(*keys).orderBy(unit_hash(F.col("i")), "i")
-        narrow = narrow.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= size)
-    ids = [r[0] for r in narrow.select("i").collect()]
+    # In a struct, a null group equals itself.
+    narrow = rows.select(F.col(id_col).alias("i"), F.struct(F.col(group_col).alias("v")).alias("g"))
+    enough = size + 7 * size ** 0.5 + 40
+    small = join_small(narrow, narrow.groupBy("g").agg(F.count("*").alias("n")), "g").filter(
+        unit_hash(F.col("i")) * F.col("n") < enough)
+    order = Window.partitionBy("g").orderBy(unit_hash(F.col("i")), "i")
+    ids = [r[0] for r in small.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= size)
+           .select("i").collect()]
     return rows.filter(F.col(id_col).isin(ids)) if ids else rows.limit(0)

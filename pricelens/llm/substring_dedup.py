@@ -255,8 +255,13 @@ def shortened_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The same documents and columns, without passages that earlier documents have."""
-    short = shortened_documents(docs, id_col, text_col).select(
-        F.col(id_col).alias("_short_id"), F.col("kept").alias("_kept"))
-    joined = docs.join(short, F.col(id_col) == F.col("_short_id"), "left")
-    return joined.withColumn(text_col, F.coalesce("_kept", text_col)).select(docs.columns)
+    """The same documents and columns, without passages that earlier documents have.
+
+    See :func:`shortened_documents`. Texts that lose nothing stay as they are, null
+    ones included. Other columns may have any names and are not changed.
+    """
+    short = shortened_documents(docs, id_col, text_col).select(F.col(id_col).alias("id"), "kept")
+    # The whole row travels as one column, so no name in it can clash.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row")).join(short, "id", "left")
+    text = F.coalesce("kept", F.col("row")[text_col]).alias(text_col)
+    return rows.select(*[text if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
