@@ -2,7 +2,11 @@
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame that is
 written before the next stage reads it. All but the last keep the columns of
-``documents``.
+``documents``, whatever further ones these have. Texts are read whole, however
+long. A null text has no words: such documents resemble no others, lose no
+passages, are repeated no more often than their language and get no tokens.
+Rows that share an id count as one document and stay or go together. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -38,10 +42,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small languages until tokens meet the tempered weights."""
-    rates = mixing.mixing_rates(docs, docs).filter("copies > 1").select("doc_id", "copies")
+    rates = mixing.mixing_rates(docs, docs).filter("copies > 1").dropDuplicates(["doc_id"])
+    rates = rates.select(F.col("doc_id").alias("id"), "copies")
+    # The whole row travels as one column, so no name in it can clash.
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row")).join(rates, "id", "left")
     copies = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
-    return (docs.join(rates.dropDuplicates(["doc_id"]), "doc_id", "left")
-            .withColumn("copy", F.explode(copies)).select(docs.columns))
+    return rows.select("row", F.explode(copies)).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
