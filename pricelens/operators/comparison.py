@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.operators.joins import join_small
 from pricelens.operators.stats import GROUP, exact_quantiles
 from pricelens.session import materialize
 
@@ -87,6 +88,32 @@ def latest_rival_prices(clean: DataFrame) -> DataFrame:
             .withColumn("gap", F.round(F.col("price") - F.col("other_price"), 2)))
 
 
+def chained_index(clean: DataFrame) -> DataFrame:
+    """Monthly price index per category and website, chained over products present in both months.
+
+    A month is compared with the latest earlier one that has listings. ``ratio`` is
+    the median price ratio of the ``matched`` products, each at its median price
+    of the month; the index starts at 100 and stays where no product matches.
+    """
+    month = F.trunc("scraping_date", "month").alias("month")
+    monthly = materialize(named_products(clean).filter("price > 0").groupBy("website", *PRODUCT, month).agg(
+        F.median("price").alias("price")))
+    in_order = Window.partitionBy(*GROUP).orderBy("month")
+    months = monthly.select(*GROUP, "month").distinct().withColumn("before", F.lag("month").over(in_order))
+    months = materialize(months)
+    of_product = Window.partitionBy("website", *PRODUCT).orderBy("month")
+    moved = monthly.select(*GROUP, "month", F.lag("month").over(of_product).alias("before"),
+                           (F.col("price") / F.lag("price").over(of_product)).alias("ratio"))
+    matched = materialize(join_small(moved, months, [*GROUP, "month", "before"]))
+    counts = matched.groupBy(*GROUP, "month").agg(F.count(F.lit(1)).alias("matched"))
+    median = exact_quantiles(matched, [*GROUP, "month"], "ratio", [0.5]).withColumnRenamed("q0", "ratio")
+    rows = months.join(counts, [*GROUP, "month"], "left").join(median, [*GROUP, "month"], "left")
+    chained = F.product(F.coalesce("ratio", F.lit(1.0))).over(in_order.rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    return rows.select(*GROUP, "month", F.coalesce("matched", F.lit(0)).alias("matched"), "ratio",
+                       (100 * chained).alias("index"))
+
+
 def deal_shares(clean: DataFrame) -> DataFrame:
     """How often each website is cheapest when several list a product on the same day.
 

@@ -50,3 +50,8 @@ def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def rival_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's price on a website beside the other websites' latest price by that day."""
     return ops.latest_rival_prices(clean_listings(spark, data_dir))
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per category and website that follows the same products over time."""
+    return ops.chained_index(clean_listings(spark, data_dir))

@@ -341,6 +341,20 @@ earlier AS (SELECT a.*, b.website AS other_website, b.scraping_date AS other_dat
     AND b.scraping_date <= a.scraping_date)
 SELECT * EXCLUDE (place), round(price - other_price, 2) AS gap FROM earlier WHERE place = 1"""
 
+PRICE_INDEX_SQL = f"""{_NAMED_CTE},
+monthly AS (SELECT website, {_PRODUCT}, CAST(date_trunc('month', scraping_date) AS DATE) AS month,
+  median(price) AS price FROM named WHERE price > 0 GROUP BY ALL),
+months AS (SELECT *, lag(month) OVER (PARTITION BY category, website ORDER BY month) AS before
+  FROM (SELECT DISTINCT category, website, month FROM monthly)),
+ratios AS (SELECT m.category, m.website, m.month, count(b.price) AS matched, median(a.price / b.price) AS ratio
+  FROM months m JOIN monthly a USING (category, website, month) LEFT JOIN monthly b
+    ON b.category = a.category AND b.website = a.website AND b.month = m.before AND b.brand = a.brand
+    AND b.model = a.model AND b.processor = a.processor AND b.ram IS NOT DISTINCT FROM a.ram
+    AND b.storage IS NOT DISTINCT FROM a.storage
+  GROUP BY ALL)
+SELECT *, 100 * product(coalesce(ratio, 1)) OVER (PARTITION BY category, website ORDER BY month) AS "index"
+FROM ratios"""
+
 ORACLES: dict[str, str] = {
     "apply_null_tokens": APPLY_NULL_TOKENS_SQL,
     "parse_capacity": PARSE_CAPACITY_SQL,
@@ -373,4 +387,5 @@ ORACLES: dict[str, str] = {
     "suspect_prices": SUSPECT_PRICES_SQL,
     "match_products": MATCH_PRODUCTS_SQL,
     "rival_prices": RIVAL_PRICES_SQL,
+    "price_index": PRICE_INDEX_SQL,
 }

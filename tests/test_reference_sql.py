@@ -40,6 +40,7 @@ JOBS = {
     "suspect_prices": (comparison.suspect_prices, ["src_order"]),
     "match_products": (comparison.match_products, ["category", "website", "brand", "ram", "storage", "model",
                                                    "other_website"]),
+    "price_index": (comparison.price_index, ["category", "website", "month"]),
     "rival_prices": (comparison.rival_prices, [*cleaning.ops.PRODUCT_DAY_KEY, "other_website"]),
 }
 
