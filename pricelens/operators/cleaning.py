@@ -152,6 +152,32 @@ def clean_listings(raw: DataFrame, rates: Sequence[tuple[str, float]],
         .select(*order, *LISTING_COLUMNS)
 
 
+def offers_before_filling(listings: DataFrame, rates: Sequence[tuple[str, float]]) -> DataFrame:
+    """The cheapest offers of some listings, cleaned but with missing capacities still missing.
+
+    Capacities are filled with the most common value of the listing's website and
+    category, which later listings may change. All else is settled here: the
+    cheapest offers of all listings are found among those of their parts (see
+    :func:`clean_offers`). ``of_website`` and ``of_category`` keep the pair as scraped.
+    """
+    rows = parse_capacities(apply_null_tokens(listings.select("src_order", *LISTING_COLUMNS)))
+    rows = rows.withColumns({"of_website": F.col("website"), "of_category": F.col("category")})
+    cleaned = clean_values(spread(rows), rates).withColumn("model", F.coalesce("model", F.lit("nan")))
+    complete = (F.col("brand").isNotNull() & F.col("processor").isNotNull() & F.col("scraping_date").isNotNull())
+    return keep_cheapest(cleaned, [*PRODUCT_DAY_KEY, "of_website", "of_category"], eligible=complete)
+
+
+def clean_offers(offers: DataFrame, modes: DataFrame) -> DataFrame:
+    """Clean listings from :func:`offers_before_filling` of all their parts and the capacity modes."""
+    pair = ["of_website", "of_category"]
+    fill = modes.select(F.col("website").alias("of_website"), F.col("category").alias("of_category"),
+                        F.lower(format_capacity("ram_mode")).alias("usual_ram"),
+                        F.lower(format_capacity("storage_mode")).alias("usual_storage"))
+    filled = join_small(offers, fill, pair, "left").withColumns({
+        "ram": F.coalesce("ram", "usual_ram"), "storage": F.coalesce("storage", "usual_storage")})
+    return keep_cheapest(filled.select("src_order", *LISTING_COLUMNS))
+
+
 def dedup_exact(raw: DataFrame, key: str = "src_order") -> DataFrame:
     """One row per distinct combination of the ten listing columns.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import comparison as ops
+from pricelens.operators.expectation import expected_listing_prices
 from pricelens.operators.matching import matching_offers
 from pricelens.plans.cleaning import clean_listings
 from pricelens.sources.tables import read_raw_listings
@@ -55,3 +56,9 @@ def rival_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price index per category and website that follows the same products over time."""
     return ops.chained_index(clean_listings(spark, data_dir))
+
+
+def expected_prices(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """What each listing of the last ``days`` days should cost, learned from earlier ones."""
+    return expected_listing_prices(clean_listings(spark, data_dir), days).select(
+        "src_order", "website", *ops.PRODUCT, "scraping_date", "price", "expected")

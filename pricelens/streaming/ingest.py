@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelens.operators import crawl, extract
 from pricelens.operators.sites import PROFILES
@@ -42,16 +43,17 @@ def _captures_of(output: str) -> str:
     return f"{output.rstrip('/')}-captures"
 
 
-def capture_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet",
-                   files_per_batch: int | None = None) -> DataFrame:
-    """A stream of captures from Parquet files landing in ``landing``."""
-    reader = spark.readStream.schema(PAGE_SNAPSHOTS).option("pathGlobFilter", file_glob)
+def landing_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet",
+                   files_per_batch: int | None = None, schema: StructType = PAGE_SNAPSHOTS) -> DataFrame:
+    """A stream of rows (captures by default) from Parquet files landing in ``landing``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
+    """Write a batch's rows below its number, replacing what an earlier try of it left."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", *partitions).parquet(path))
@@ -69,7 +71,8 @@ def _only(pages: DataFrame, kinds) -> DataFrame:
     return pages.withColumn("html", F.when(wanted, F.col("html")))
 
 
-def _run(stream: DataFrame, handle, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handle, checkpoint: str) -> None:
+    """Hand what is available to ``handle``, batch by batch, then stop."""
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -85,14 +88,14 @@ def ingest_listings(spark: SparkSession, landing: str, paths: StreamPaths,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = batch.filter(F.col("status") == 200)
-        _write_batch(ok.select(*crawl.CAPTURE_KEY, "fetched_at", "page_id"),
+        write_batch(ok.select(*crawl.CAPTURE_KEY, "fetched_at", "page_id"),
                      _captures_of(paths.output), batch_id, [])
         parsed = extract.parse_pages(_only(ok, LISTING_PAGES), _profiles(LISTING_PAGES))
         rows = extract.all_listings(parsed, with_capture_time=True).dropDuplicates(
             ["page_id", "card_index"])
-        _write_batch(rows, paths.output, batch_id, ["website", "category"])
+        write_batch(rows, paths.output, batch_id, ["website", "category"])
 
-    _run(capture_stream(spark, landing, file_glob, files_per_batch), handle, paths.checkpoint)
+    run_available(landing_stream(spark, landing, file_glob, files_per_batch), handle, paths.checkpoint)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -113,14 +116,14 @@ def track_status(spark: SparkSession, landing: str, paths: StreamPaths, targets:
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = extract.parse_pages(_only(batch, STATUS_PAGES), _profiles(STATUS_PAGES))
         facts = parsed.drop("cards").dropDuplicates(["page_id"])
-        _write_batch(facts, facts_path, batch_id, ["run_id"])
+        write_batch(facts, facts_path, batch_id, ["run_id"])
         runs = batch.select("run_id").distinct()
         known = (spark.read.parquet(facts_path).join(runs, "run_id", "left_semi")
                  .drop("batch_id").dropDuplicates(["page_id"]))
         status = crawl.crawl_status(known, targets)
-        _write_batch(status, status_path, batch_id, [])
+        write_batch(status, status_path, batch_id, [])
 
-    _run(capture_stream(spark, landing, file_glob, files_per_batch), handle, paths.checkpoint)
+    run_available(landing_stream(spark, landing, file_glob, files_per_batch), handle, paths.checkpoint)
 
 
 def read_status(spark: SparkSession, output: str) -> DataFrame:
@@ -132,14 +135,14 @@ def read_status(spark: SparkSession, output: str) -> DataFrame:
                     "site_ok"))
 
 
-def capture_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Folder and file pattern of the captured pages, stored as one file or as a folder of parts."""
-    table = table_path(data_dir, "page_snapshots")
+def table_files(spark: SparkSession, data_dir: str, name: str = "page_snapshots") -> tuple[str, str]:
+    """Folder and file pattern of a table, stored as one file or as a folder of parts."""
+    table = table_path(data_dir, name)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
     store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if store.getFileStatus(path).isDirectory():
         return table, "*.parquet"
-    return data_dir, "page_snapshots.parquet"
+    return data_dir, f"{name}.parquet"
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None
@@ -147,7 +150,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, paths: StreamPaths |
     """Stream the captured pages of ``data_dir`` into raw listings and return the result."""
     root = work_path(spark, "ingest")
     paths = paths or StreamPaths(f"{root}/listings", f"{root}/checkpoint")
-    landing, files = capture_files(spark, data_dir)
+    landing, files = table_files(spark, data_dir)
     ingest_listings(spark, landing, paths, file_glob=files)
     return read_ingested(spark, paths.output)
 
@@ -157,6 +160,6 @@ def stream_crawl_status(spark: SparkSession, data_dir: str, paths: StreamPaths |
     """Stream the captured pages of ``data_dir`` into crawl status and return the result."""
     root = work_path(spark, "crawl-status-stream")
     paths = paths or StreamPaths(f"{root}/out", f"{root}/checkpoint")
-    landing, files = capture_files(spark, data_dir)
+    landing, files = table_files(spark, data_dir)
     track_status(spark, landing, paths, read_targets(spark, data_dir), file_glob=files)
     return read_status(spark, paths.output)
