@@ -8,7 +8,7 @@ import pytest
 
 from pricelens.sources import csv_files
 from pricelens.sources.csv_files import numbered_records, split_records
-from pricelens.streaming.ingest import capture_files
+from pricelens.streaming.ingest import table_files
 
 
 def test_long_fields_and_lone_carriage_returns_lose_nothing():
@@ -60,4 +60,4 @@ def test_an_unclosed_quote_gathers_no_later_chunks(spark):
 
 def test_captures_may_be_a_folder(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/page_snapshots.parquet")
-    assert capture_files(spark, scratch) == (f"{scratch}/page_snapshots.parquet", "*.parquet")
+    assert table_files(spark, scratch) == (f"{scratch}/page_snapshots.parquet", "*.parquet")
