@@ -188,18 +188,31 @@ def visited_ledger(visited: DataFrame) -> DataFrame:
         .dropDuplicates()
 
 
-def merge_visits(ledger: DataFrame, new_visits: DataFrame) -> DataFrame:
-    """Add newly visited URLs to a ledger; pairs already present are not repeated."""
-    fresh = visited_ledger(new_visits).join(ledger, ["run_id", "website", "category", "url"],
-                                            "left_anti")
-    return ledger.unionByName(fresh)
+def not_visited(rows: DataFrame, ledger: DataFrame, url_col: str = "url", same_crawl: bool = True) -> DataFrame:
+    """Rows whose URL the ledger doesn't hold for their site and category.
+
+    ``same_crawl`` looks only at what the row's own crawl visited. The crawl is
+    compared beside the join keys, not as one of them: the keys then are those that
+    the stored ledger is bucketed by, and only ``rows`` are shuffled.
+    """
+    seen = ledger.select(F.col("website").alias("_website"), F.col("category").alias("_category"),
+                         F.col("url").alias("_url"), F.array("run_id").alias("_crawl"))
+    visited = ((F.col("website") == F.col("_website")) & (F.col("category") == F.col("_category"))
+               & (F.col(url_col) == F.col("_url")))
+    if same_crawl:
+        visited &= F.array_contains("_crawl", F.col("run_id"))
+    return rows.join(seen, visited, "left_anti")
+
+
+def new_visits(visits: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The visits, in the ledger's form, that it doesn't hold yet."""
+    return not_visited(visited_ledger(visits), ledger)
 
 
 def unvisited_links(links: DataFrame, ledger: DataFrame) -> DataFrame:
     """Distinct product links of a site and category that no ledger holds (in any crawl)."""
-    seen = ledger.select("website", "category", F.col("url").alias("link")).distinct()
-    return (links.select("website", "category", strip("link").alias("link")).distinct()
-            .join(seen, ["website", "category", "link"], "left_anti"))
+    links = links.select("website", "category", strip("link").alias("link")).distinct()
+    return not_visited(links, ledger, "link", same_crawl=False)
 
 
 def ledger_after_reset(ledger: DataFrame, status: DataFrame) -> DataFrame:
@@ -238,9 +251,7 @@ def resume_work(parsed: DataFrame, targets: DataFrame, ledger: DataFrame,
     links = links.join(failed.select(*CRAWL), CRAWL, "left_semi")
     captured = (parsed.filter((F.col("kind") == "product") & (F.col("status") == 200))
                 .select(*CRAWL, F.col("url").alias("link")).distinct())
-    seen = ledger.select(*CRAWL, F.col("url").alias("link"))
-    todo = (links.join(captured, CRAWL + ["link"], "left_anti")
-            .join(seen, CRAWL + ["link"], "left_anti")
+    todo = (not_visited(links.join(captured, CRAWL + ["link"], "left_anti"), ledger, "link")
             .groupBy(*CRAWL, "link").agg(F.min("page_number").alias("page_number")))
     products = todo.select(*CRAWL, F.lit("product").alias("kind"), F.col("link").alias("url"),
                            F.col("page_number").cast("int").alias("page_number"))

@@ -4,7 +4,7 @@ A crawl run here is re-aimed from fetching to bookkeeping over captured pages:
 which result pages a crawl walked, which product pages it parsed into
 listings, which categories failed, and what the visited-URL ledger holds.
 Each run writes its listings (appended, partitioned by website and category),
-its crawl status and a new ledger version under one output folder. Running a
+its crawl status and its ledger under one output folder. Running a
 job again on the same folder appends only listings that it lacks.
 """
 
@@ -33,17 +33,36 @@ SCRAPE_COLUMNS = ["page_id", "run_id", "url", "brand", "model", "processor", "ra
                   "price", "website", "category", "scraping_date", "promotion"]
 
 
-def visited_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visited-URL ledger as a crawl sees it: stripped URLs, saved twice counted once."""
-    return crawl.visited_ledger(tables.read_table(spark, data_dir, "visited_urls"))
+def visited_ledger(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Merge the saved visits into the ledger at ``ledger_path`` (by default a new one) and return it.
 
+    URLs are stripped; those saved twice, or in the ledger already, count once.
+    """
+    ledger_path = ledger_path or work_path(spark, "ledger")
+    _record(spark, tables.read_table(spark, data_dir, "visited_urls"), ledger_path)
+    return sinks.read_ledger(spark, ledger_path)
+
+
+def _record(spark: SparkSession, visits: DataFrame, ledger_path: str) -> None:
+    sinks.append_visits(spark, crawl.new_visits(visits, sinks.read_ledger(spark, ledger_path)), ledger_path)
 
-def unvisited_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product links found on result pages that no ledger holds for that site and category."""
+
+def _clear_finished(spark: SparkSession, status: DataFrame, ledger_path: str) -> None:
+    """Drop the visits of crawls whose categories of a site all succeeded."""
+    if not status.filter("site_ok").isEmpty():
+        remaining = crawl.ledger_after_reset(sinks.read_ledger(spark, ledger_path), status)
+        sinks.write_ledger(spark, remaining, ledger_path)
+
+
+def unvisited_links(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Product links found on result pages that no ledger holds for that site and category.
+
+    The saved visits are merged into the ledger first, see :func:`visited_ledger`.
+    """
     parsed = parsed_pages(spark, data_dir, ("ebay:results", "reliancedigital:results"),
                      websites=("ebay", "reliancedigital"))
     links = crawl.product_links(crawl.result_pages(parsed), tables.read_targets(spark, data_dir))
-    return crawl.unvisited_links(links, visited_ledger(spark, data_dir))
+    return crawl.unvisited_links(links, visited_ledger(spark, data_dir, ledger_path))
 
 
 def _status(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:
@@ -54,16 +73,14 @@ def ledger_reset(spark: SparkSession, data_dir: str, ledger_path: str | None = N
                  ) -> DataFrame:
     """Clear the ledger of every site whose crawl had no failed category.
 
-    The ledger is written as a table, then a new version without the finished
-    sites' rows is written; the remaining rows are returned.
+    The saved visits are merged into the ledger, then a new version without the
+    finished sites' rows is written; the remaining rows are returned.
     """
     ledger_path = ledger_path or work_path(spark, "ledger")
-    sinks.write_ledger(spark, visited_ledger(spark, data_dir), ledger_path)
+    visited_ledger(spark, data_dir, ledger_path)
     parsed = materialize(parsed_pages(spark, data_dir, ("ebay:results", "flipkart:results",
                                                    "reliancedigital:results")))
-    status = _status(spark, data_dir, parsed)
-    remaining = crawl.ledger_after_reset(sinks.read_ledger(spark, ledger_path), status)
-    sinks.write_ledger(spark, remaining, ledger_path)
+    _clear_finished(spark, materialize(_status(spark, data_dir, parsed)), ledger_path)
     return sinks.read_ledger(spark, ledger_path)
 
 
@@ -139,19 +156,14 @@ def scrape_site(spark: SparkSession, data_dir: str, website: str,
                .select("run_id", "category", "url").distinct())
     fresh = rows.select(*extract.LISTING_OUT).join(present, ["run_id", "category", "url"],
                                                    "left_anti")
-    fresh = fresh.join(sinks.read_ledger(spark, out.ledger(website)), ["run_id", "website", "category", "url"],
-                       "left_anti")
+    fresh = crawl.not_visited(fresh, sinks.read_ledger(spark, out.ledger(website)))
     sinks.append_listings(fresh.select(*extract.LISTING_OUT), out.listings)
     sinks.write_version(crawl.status_of_every_target(
         status, parsed, targets.filter(F.col("website") == website)), out.status(website))
-    ledger = crawl.visited_ledger(tables.read_table(spark, data_dir, "visited_urls")
-                                  .filter(F.col("website") == website))
-    ledger = crawl.merge_visits(ledger, sinks.read_ledger(spark, out.ledger(website)))
-    if visits is not None:
-        ledger = crawl.merge_visits(ledger, visits)
-    sinks.write_ledger(spark, ledger, out.ledger(website))
-    remaining = crawl.ledger_after_reset(sinks.read_ledger(spark, out.ledger(website)), status)
-    sinks.write_ledger(spark, remaining, out.ledger(website))
+    saved = tables.read_table(spark, data_dir, "visited_urls").filter(F.col("website") == website)
+    saved = saved.select("run_id", "website", "category", "url")
+    _record(spark, saved if visits is None else saved.unionByName(visits), out.ledger(website))
+    _clear_finished(spark, status, out.ledger(website))
     if website == "flipkart":
         return rows.select("page_id", "card_index", *SCRAPE_COLUMNS[1:], "card_error")
     return rows.select(*SCRAPE_COLUMNS)
@@ -218,8 +230,7 @@ def crawl_with_restarts(spark: SparkSession, data_dir: str, out: str | None = No
     pages = parsed.dropDuplicates(["page_id"]).join(fetched.select("page_id"), "page_id", "left_semi")
     listings = materialize(extract.all_listings(pages).join(fetched.select("page_id", "attempt"), "page_id"))
     sinks.replace_attempts(listings.select(*extract.LISTING_OUT, "attempt"), f"{out}/listings")
-    ledger = sinks.read_ledger(spark, f"{out}/ledger")
-    sinks.write_ledger(spark, crawl.merge_visits(ledger, fetched), f"{out}/ledger")
+    _record(spark, fetched, f"{out}/ledger")
 
     attempts = parsed.select(*crawl.ATTEMPT).distinct()
     walked = kept.groupBy(*crawl.ATTEMPT).agg(F.count("*").alias("pages"))

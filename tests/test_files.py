@@ -130,6 +130,19 @@ def test_ledger_versions(spark, scratch):
     assert sinks.read_ledger(spark, path).count() == 0
 
 
+def test_ledger_grows_by_appending(spark, scratch):
+    path = os.path.join(scratch, "it's a ledger")
+    visits = spark.createDataFrame([("r", "ebay", "laptops", f"u{k}") for k in range(50)] + [(None, "ebay", None, "u")],
+                                   sinks.LEDGER_SCHEMA)
+    sinks.append_visits(spark, visits.filter("url < 'u3'"), path)
+    before = {f.path: f.stat().st_mtime_ns for f in os.scandir(os.path.join(path, os.listdir(path)[0]))
+              if f.name.startswith("part-")}
+    for _ in range(2):  # the same merge twice, as after a crash
+        sinks.append_visits(spark, visits, path)
+    assert len(os.listdir(path)) == 1 and all(os.stat(f).st_mtime_ns == t for f, t in before.items())
+    assert sorted(map(str, sinks.read_ledger(spark, path).collect())) == sorted(map(str, visits.collect()))
+
+
 def test_clean_raw_files_matches_cleaning_of_whole_files(spark, sf001, scratch):
     from pricelens.operators import cleaning as ops
     from pricelens.sources.tables import read_fx_rates

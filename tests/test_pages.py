@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pricelens.operators import crawl, extract
 from tests import pagefixtures as pf
 
@@ -161,8 +163,9 @@ def test_visited_ledger_strips_and_merges(spark):
     assert sorted(r.url for r in ledger.collect()) == ["u1", "u2"]
     more = spark.createDataFrame([("u2", "ebay", "laptops", "r", None),
                                   ("u3", "ebay", "laptops", "r", None)], visits.schema)
-    merged = crawl.merge_visits(ledger, more)
-    assert sorted(r.url for r in merged.collect()) == ["u1", "u2", "u3"]
+    assert [r.url for r in crawl.new_visits(more, ledger).collect()] == ["u3"]
+    other = more.withColumn("run_id", F.lit("other"))  # each crawl has its own visits
+    assert sorted(r.url for r in crawl.new_visits(other, ledger).collect()) == ["u2", "u3"]
 
 
 def test_earliest_capture_wins(spark):

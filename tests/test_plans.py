@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from pricelens.plans import analysis, cleaning, files, pages
+from pricelens.operators import crawl
+from pricelens.plans import analysis, cleaning, crawl_jobs, files, pages
 
 PYTHON_NODES = ("MapInArrow", "ArrowEvalPython", "BatchEvalPython", "MapInPandas")
 
@@ -45,3 +46,17 @@ def test_capacity_scan_reads_only_needed_columns(spark, sf0001):
     plan = executed_plan(cleaning.capacity_modes(spark, sf0001))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "price" not in schema and "model" not in schema and "ram" in schema
+
+
+@pytest.mark.parametrize("same_crawl", [True, False])
+def test_ledger_is_not_shuffled(spark, sf0001, scratch, same_crawl):
+    ledger = crawl_jobs.visited_ledger(spark, sf0001, scratch)
+    visits = spark.read.parquet(f"{sf0001}/visited_urls.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(crawl.not_visited(visits, ledger, same_crawl=same_crawl))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = plan.split("== Initial Plan ==")[0]
+    assert "Bucketed: true" in plan and plan.count("Exchange ") == 1
