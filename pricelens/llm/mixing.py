@@ -20,8 +20,9 @@ from pricelens.session import materialize
 
 DOCS_PER_DOMAIN = 600
 CELLS = 1 << 14
-STEPS = 25
 TOLERANCE = 1e-3
+# Targets count as out of reach when so many steps close less than a hundredth of the gap.
+STALLED_STEPS = 10
 
 
 def domain_counts(texts: list[str]) -> np.ndarray:
@@ -83,8 +84,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
 
     ``labelled`` holds documents of known domain (null domains and texts are
     ignored); ``weights`` gives each domain's share of the tokens, by default
-    ``tempered_weights``. Returns (id_col, tokens, rate, copies), one row per
-    input row. Rates are scaled so that no domain shrinks; copies is the rate
+    ``tempered_weights``. Returns (id_col, tokens, rate, copies, gap), one row per
+    input row. ``gap``, the same in all rows, is the largest share of its target that
+    a domain misses: at most 0.001, unless no rates come nearer. Rates are scaled so that no domain shrinks; copies is the rate
     rounded up or down by a repeatable draw, and at least 1. Without any
     labelled row every rate is 1. Equal rows get equal rates.
     """
@@ -93,7 +95,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     domains = sorted(weights)
     if not domains:
         return docs.select(id_col, F.size(F.split(F.coalesce(text_col, F.lit("")), r"\s+")).cast("long")
-                           .alias("tokens"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
+                           .alias("tokens"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"), F.lit(0.0).alias("gap"))
     labelled = labelled.filter(F.col(domain_col).isin(domains))
     rows = materialize(docs.select(F.col(id_col).alias("id"), membership(
         docs, labelled, domains, id_col, text_col, domain_col).alias("m")).select("id", "m.*"))
@@ -117,13 +119,16 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
             F.lit(0.0), rate + F.aggregate(F.zip_with("chances", step, lambda p, s: p * s),
                                            F.lit(0.0), lambda a, x: a + x)))
 
-    now = present
-    for _ in range(STEPS):
-        if (np.abs(now - target) <= TOLERANCE * np.maximum(target, 1)).all():
+    now, gaps = present, []
+    while True:
+        gaps.append(float((np.abs(now - target) / np.maximum(target, 1)).max()))
+        stalled = len(gaps) > STALLED_STEPS and gaps[-1] > 0.99 * gaps[-1 - STALLED_STEPS]
+        if gaps[-1] <= TOLERANCE or stalled:
             break
         steps.append(((target - now) / held).tolist())
         now = totals(rate_after())
     rate = rate_after()
     return (rows.select(F.col("id").alias(id_col), "tokens", rate.alias("rate"))
             .withColumn("copies", F.greatest(F.lit(1), F.floor(
-                F.col("rate") + unit_hash(F.col(id_col))).cast("int"))))
+                F.col("rate") + unit_hash(F.col(id_col))).cast("int")))
+            .withColumn("gap", F.lit(gaps[-1])))

@@ -6,12 +6,13 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricelens.llm import (jaccard_join, language_id, mixing, quality_classifier, quality_rules,
+from pricelens.llm import (jaccard_join, jobs, language_id, mixing, quality_classifier, quality_rules,
                            substring_dedup, toxicity, vector_dedup, warc)
 from pricelens.llm.bpe import BpeCodec
 from pricelens.session import work_path
@@ -193,6 +194,37 @@ def test_toxicity_sees_words_behind_punctuation_and_keeps_every_stem(spark):
     assert set(found) == {m.encode() for m in marks} and len(marks) > 300
 
 
+def test_voters_that_repeat_each_other_add_little():
+    # Invented votes: the second and third voter copy the first; the fourth is independent.
+    rng = np.random.default_rng(8)
+    toxic = rng.random(4000) < 0.3
+    first, fourth = (rng.random(4000) < np.where(toxic, 0.6, 0.1) for _ in range(2))
+    votes = np.stack([first, first, first, fourth], 1).astype(float)
+    labels = np.where(np.arange(4000) < 2000, toxic, -1)
+    patterns, where = np.unique(np.column_stack([votes, labels]), axis=0, return_inverse=True)
+    posterior = toxicity.fit_votes(patterns[:, :4], np.bincount(where.ravel()).astype(float), patterns[:, 4])
+    found = {tuple(p[:4]): x for p, x in zip(patterns, posterior) if p[4] < 0}
+    assert abs(found[1, 1, 1, 0] - found[0, 0, 0, 1]) < 0.1 < found[1, 1, 1, 1] - found[1, 1, 1, 0]
+
+
+def test_held_out_labels_do_not_move_a_score(spark, tmp_path):
+    # Made-up marker words stand for insults.
+    rng = random.Random(5)
+    plain = ["harbour", "window", "garden", "letter", "morning", "silver"]
+    rows = [(i, " ".join(rng.choices(plain, k=12) + ["zorbling"] * (i % 4 == 0))) for i in range(160)]
+    scores = []
+    for flip in (0, 1):
+        data = str(tmp_path / str(flip))
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{data}/documents.parquet")
+        labels = [(i, int(i % 4 == 0) ^ (flip if zlib.crc32(str(i).encode()) % 3 == 1 else 0)) for i, _ in rows]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{data}/labels.parquet")
+        found = jobs.document_toxicity(spark, data).collect()
+        assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in found)
+        assert all(r.predicted == (r.doc_id % 4 == 0) for r in found)
+        scores.append({r.doc_id: round(r.score, 9) for r in found})
+    assert scores[0] == scores[1] and len(scores[0]) == 160
+
+
 def test_quality_sees_wording(spark):
     # Invented texts of the same shape; only the words differ.
     rng = random.Random(6)
@@ -223,6 +255,7 @@ def test_mixing_meets_the_targets(spark, empty):
     tokens = {lang: sum(r.tokens * r.rate for r in found if (r.doc_id % 5 == 0) == (lang == "fr"))
               for lang in ("en", "fr")}
     assert tokens["en"] == pytest.approx(tokens["fr"], rel=0.02)
+    assert {r.gap for r in found} == {found[0].gap} and found[0].gap <= 0.001
     assert min(r.copies for r in found) >= 1 and len(found) == 101
     assert mixing.mixing_rates(empty, pages).count() == 0
     assert mixing.mixing_rates(pages, empty).filter("rate = 1").count() == 101
