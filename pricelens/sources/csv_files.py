@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.functions.batches import pieces as small_batches
 from pricelens.functions.text import null_token_to_null
 from pricelens.operators.joins import join_small
 from pricelens.session import materialize, ship_library
@@ -97,8 +98,9 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Complete records of every chunk, and the pieces of records that span chunks.
 
     A piece has ``piece`` set and names in ``piece_of`` the chunk its record starts in.
+    A few chunks are parsed at a time, as their fields take far more memory than their text.
     """
-    for batch in batches:
+    for batch in small_batches(batches, "body"):
         out = {n: [] for n in PARSED_SCHEMA.names}
 
         def add(chunk, index, header, fields, piece=None, piece_of=None):
@@ -132,8 +134,8 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _ways(bodies: pa.Array) -> pa.Array:
     """For every start state the state after the text, plus 8 when a record ends in it."""
     found = []
-    for body in bodies.to_pylist():
-        ends = [record_ends(body or "", start) for start in range(len(LEADS))]
+    for body in bodies:
+        ends = [record_ends(body.as_py() or "", start) for start in range(len(LEADS))]
         found.append([after + 8 * (first > 0) for after, first, _ in ends])
     return pa.array(found, pa.list_(pa.int32()))
 
@@ -142,9 +144,9 @@ def _ways(bodies: pa.Array) -> pa.Array:
 def _follow(ways: pa.Array, starts: pa.Array) -> pa.Array:
     """The states before each of a row's texts and after the last."""
     found = []
-    for row, state in zip(ways.to_pylist(), starts.to_pylist()):
+    for row, state in zip(ways, starts.to_pylist()):
         states = [state]
-        for way in row:
+        for way in row.as_py():
             states.append(way[states[-1]] % 8)
         found.append(states)
     return pa.array(found, pa.list_(pa.int32()))
@@ -152,8 +154,8 @@ def _follow(ways: pa.Array, starts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.IntegerType())
 def _state_after(bodies: pa.Array, starts: pa.Array) -> pa.Array:
-    return pa.array([record_ends(body or "", start)[0]
-                     for body, start in zip(bodies.to_pylist(), starts.to_pylist())], pa.int32())
+    return pa.array([record_ends(body.as_py() or "", start)[0]
+                     for body, start in zip(bodies, starts.to_pylist())], pa.int32())
 
 
 def _leaves_open(chunks: DataFrame) -> F.Column:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 
+import pyarrow as pa
 import pytest
 
+from pricelens.functions.batches import pieces as small_batches
 from pricelens.sources import csv_files
 from pricelens.sources.csv_files import numbered_records, split_records
 from pricelens.streaming.ingest import table_files
@@ -61,3 +63,23 @@ def test_an_unclosed_quote_gathers_no_later_chunks(spark):
 def test_captures_may_be_a_folder(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/page_snapshots.parquet")
     assert table_files(spark, scratch) == (f"{scratch}/page_snapshots.parquet", "*.parquet")
+
+
+def test_a_large_batch_of_chunks_is_parsed_in_small_pieces():
+    n, body = 3000, "a,1\n" * 250
+    batch = pa.RecordBatch.from_pydict({
+        "chunk_id": list(range(n)), "file_path": ["f.csv"] * n, "chunk_no": pa.array(range(1, n + 1), pa.int32()),
+        "written_at": [datetime.datetime(2025, 1, 6)] * n, "body": [body] * n, "start": [csv_files.RECORD] * n,
+        "piece_of": pa.nulls(n, pa.int32())})
+    parsed = list(csv_files._parse_batches([batch]))
+    assert max(part.num_rows for part in parsed) <= 300_000
+    found = pa.Table.from_batches(parsed).select(["chunk_id", "rec_index"]).to_pydict()
+    assert list(zip(found["chunk_id"], found["rec_index"])) == [(c, i) for c in range(n) for i in range(250)]
+
+
+def test_pieces_keep_every_row_whatever_its_text():
+    texts = ["", None, "x" * 50, "", "é" * 4, None, "y", ""]
+    batch = pa.RecordBatch.from_pydict({"n": list(range(8)), "t": texts})
+    cut = list(small_batches([batch, batch.slice(0, 0), batch.slice(2, 3)], "t", size=10))
+    assert len(cut) > 3
+    assert [n for part in cut for n in part["n"].to_pylist()] == [*range(8), 2, 3, 4]
