@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions import dom
+from pricelens.functions.batches import pieces as small_batches
 from pricelens.session import ship_library
 
 
@@ -132,7 +133,8 @@ def extract(html: str, profile: Profile, comp: _Compiled):
 def _select_batches(profiles: Mapping[str, Profile], keep: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         comp = _Compiled(profiles)
-        for batch in batches:
+        # A few pages at a time: what is selected takes far more memory than its text.
+        for batch in small_batches(batches, "_html"):
             htmls = batch.column("_html").to_pylist()
             names = batch.column("_profile").to_pylist()
             found_col, cards_col = [], []

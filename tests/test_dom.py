@@ -5,8 +5,10 @@ All markup here is made up for the tests.
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from pricelens.functions import dom
-from pricelens.operators.markup import Cards, Pick, Profile, _Compiled, extract
+from pricelens.operators.markup import Cards, Pick, Profile, _Compiled, _select_batches, extract
 
 
 def sel(doc, css, scope=None, first=False):
@@ -74,3 +76,14 @@ def test_child_nodes_count_white_space_text():
     (r,) = sel(doc, "#r")
     (s,) = sel(doc, "#s")
     assert len(r.children) == 4 and len(s.children) == 2
+
+
+def test_a_large_batch_of_pages_is_read_in_small_pieces():
+    n = 3000
+    batch = pa.RecordBatch.from_pydict({
+        "page_id": list(range(n)), "_html": [f"<h1>{i}</h1>" + "<p>text</p>" * 100 for i in range(n)],
+        "_profile": ["headings"] * n})
+    selected = list(_select_batches({"headings": Profile(picks=(Pick("h1", "h1"),))}, ["page_id"])([batch]))
+    assert max(part.num_rows for part in selected) <= 1200
+    rows = pa.Table.from_batches(selected).to_pylist()
+    assert [(r["page_id"], r["found"]) for r in rows] == [(i, [("h1", [str(i)])]) for i in range(n)]
