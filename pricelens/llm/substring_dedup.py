@@ -211,6 +211,10 @@ def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:
                                        pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
 
+# Otherwise a filter on the result makes Spark cut every text twice, in two Python processes a task.
+cut = cut.asNondeterministic()
+
+
 def shortened_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that lose words, with what is left of them.
 

@@ -103,6 +103,11 @@ def test_repeated_passages_match_a_window_walk(docs, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeated_passages_are_cut_once(docs):
+    plan = substring_dedup.shortened_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [cut(") == 1
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((6, 16))
