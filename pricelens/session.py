@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "pricelens") -> SparkSession:
@@ -72,6 +74,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python tasks in batches of about 2 MB.
+
+    By default a batch has up to 10,000 rows or 64 MB, and a task holds several
+    copies of it, so its memory grows with the table. The setting holds for the
+    rest of the session; one that the session already has is kept.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "2m")
+
+
 def ship_library() -> None:
     """Let Python tasks carry this library's code with them.
 

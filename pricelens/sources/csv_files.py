@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pricelens.functions.batches import pieces as small_batches
 from pricelens.functions.text import null_token_to_null
 from pricelens.operators.joins import join_small
-from pricelens.session import materialize, ship_library
+from pricelens.session import bound_batches, materialize, ship_library
 from pricelens.sources.schemas import LISTING_COLUMNS
 from pricelens.sources.tables import read_table, spread
 
@@ -173,6 +173,7 @@ def chunk_records(chunks: DataFrame) -> DataFrame:
     for; otherwise the pieces of spanning records are joined, record by record.
     """
     ship_library()
+    bound_batches(chunks.sparkSession)
     chunks = spread(chunks)
     if chunks.filter(_leaves_open(chunks)).isEmpty():
         start = F.when(F.col("chunk_no") == 0, BEGIN).otherwise(RECORD)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from pricelens.functions.batches import pieces as small_batches
+from pricelens.session import BATCH_BYTES, bound_batches
 from pricelens.sources import csv_files
 from pricelens.sources.csv_files import numbered_records, split_records
 from pricelens.streaming.ingest import table_files
@@ -83,3 +84,24 @@ def test_pieces_keep_every_row_whatever_its_text():
     cut = list(small_batches([batch, batch.slice(0, 0), batch.slice(2, 3)], "t", size=10))
     assert len(cut) > 3
     assert [n for part in cut for n in part["n"].to_pylist()] == [*range(8), 2, 3, 4]
+
+
+def test_tasks_get_chunks_in_small_batches(spark, monkeypatch):
+    def watched(batches, text):
+        for batch in batches:
+            assert batch.nbytes < 4 << 20
+            yield from small_batches([batch], text)
+
+    monkeypatch.setattr(csv_files, "small_batches", watched)
+    chunks = spark.range(0, 3000, 1, 1).selectExpr(
+        "id AS chunk_id", "'f.csv' AS file_path", "int(id + 1) AS chunk_no", "timestamp'2025-01-06' AS written_at",
+        "concat(repeat('x', 4000), '\n') AS body").coalesce(1)
+    monkeypatch.setattr(csv_files, "spread", lambda df: df)
+    assert csv_files.chunk_records(chunks).count() == 3000
+
+
+def test_a_batch_size_of_the_session_is_kept(spark):
+    own = spark.newSession()
+    own.conf.set(BATCH_BYTES, "7m")
+    bound_batches(own)
+    assert own.conf.get(BATCH_BYTES) == "7m"
