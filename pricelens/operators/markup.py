@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from pricelens.functions import dom
 from pricelens.functions.batches import pieces as small_batches
-from pricelens.session import ship_library
+from pricelens.session import bound_batches, ship_library
 
 
 @dataclass(frozen=True)
@@ -169,6 +169,7 @@ def html_select(df: DataFrame, profiles: Mapping[str, Profile], profile: Column,
                           + [T.StructField("found", FOUND_TYPE),
                              T.StructField("cards", CARDS_TYPE)])
     ship_library()
+    bound_batches(df.sparkSession)
     return src.mapInArrow(_select_batches(dict(profiles), keep), schema)
 
 

@@ -6,8 +6,11 @@ All markup here is made up for the tests.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from pricelens.functions import dom
+from pricelens.functions.batches import pieces as small_batches
+from pricelens.operators import markup
 from pricelens.operators.markup import Cards, Pick, Profile, _Compiled, _select_batches, extract
 
 
@@ -87,3 +90,17 @@ def test_a_large_batch_of_pages_is_read_in_small_pieces():
     assert max(part.num_rows for part in selected) <= 1200
     rows = pa.Table.from_batches(selected).to_pylist()
     assert [(r["page_id"], r["found"]) for r in rows] == [(i, [("h1", [str(i)])]) for i in range(n)]
+
+
+def test_tasks_get_pages_in_small_batches(spark, monkeypatch):
+    def watched(batches, text):
+        for batch in batches:
+            assert batch.nbytes < 4 << 20
+            yield from small_batches([batch], text)
+
+    monkeypatch.setattr(markup, "small_batches", watched)
+    pages = spark.newSession().range(0, 3000, 1, 1).selectExpr(
+        "id AS page_id", "concat('<h1>', id, '</h1>', repeat('x', 4000)) AS html")
+    found = markup.html_select(pages, {"headings": Profile(picks=(Pick("h1", "h1"),))}, F.lit("headings"))
+    rows = found.select("page_id", markup.first("found", "h1").alias("h1")).collect()
+    assert sorted((r.page_id, r.h1) for r in rows) == [(i, str(i)) for i in range(3000)]
